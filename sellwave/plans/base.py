@@ -84,33 +84,50 @@ FROM sell_out_weekly
 WHERE {VALID_YEARWEEK_SQL} AND {VALID_QTY_SQL}
 """
 
-# Per series, every week of its span as a generated date series, labelled by DuckDB.
-WEEK_SPINE_SQL = f"""
-WITH typed AS ({SALES_TYPED_SQL}),
-spans AS (SELECT {SERIES_COLS_SQL}, min(yearweek) AS f, max(yearweek) AS l FROM typed GROUP BY ALL)
-SELECT {SERIES_COLS_SQL}, CAST(yearweek(d) AS INTEGER) AS yearweek
-FROM (SELECT {SERIES_COLS_SQL},
+def week_spine_sql(typed: str, extra: str = "") -> str:
+    """Per series (and ``extra`` grouping columns), every week of its span as a generated
+    date series, labelled by DuckDB."""
+    cols = SERIES_COLS_SQL + extra
+    return f"""
+WITH typed AS ({typed}),
+spans AS (SELECT {cols}, min(yearweek) AS f, max(yearweek) AS l FROM typed GROUP BY ALL)
+SELECT {cols}, CAST(yearweek(d) AS INTEGER) AS yearweek
+FROM (SELECT {cols},
              unnest(generate_series(CAST({monday_sql('f')} AS TIMESTAMP), CAST({monday_sql('l')} AS TIMESTAMP), INTERVAL 7 DAY)) AS d
       FROM spans)
 """
 
-# Spine weeks for which the series has no typed row.
-MISSING_WEEKS_SQL = f"""
-WITH typed AS ({SALES_TYPED_SQL}), spine AS ({WEEK_SPINE_SQL})
+
+def missing_weeks_sql(typed: str, extra: str = "") -> str:
+    """Spine weeks for which the series has no typed row."""
+    match = series_match_sql("t", "p", SERIES_COLS_SQL + extra)
+    return f"""
+WITH typed AS ({typed}), spine AS ({week_spine_sql(typed, extra)})
 SELECT p.* FROM spine p
-WHERE NOT EXISTS (SELECT 1 FROM typed t WHERE {series_match_sql('t', 'p')} AND t.yearweek = p.yearweek)
+WHERE NOT EXISTS (SELECT 1 FROM typed t WHERE {match} AND t.yearweek = p.yearweek)
 """
 
-# Typed rows plus a zero row per missing week.
-FILLED_SALES_SQL = f"""
-WITH typed AS ({SALES_TYPED_SQL}), missing AS ({MISSING_WEEKS_SQL})
-SELECT {SALES_COLS_SQL} FROM typed
+
+def filled_sql(typed: str, extra: str = "") -> str:
+    """Typed rows plus a zero row per missing week."""
+    cols = SERIES_COLS_SQL + extra
+    return f"""
+WITH typed AS ({typed}), missing AS ({missing_weeks_sql(typed, extra)})
+SELECT {cols}, yearweek, year, week, qty FROM typed
 UNION ALL
-SELECT {SERIES_COLS_SQL}, yearweek, yearweek // 100 AS year, yearweek % 100 AS week, 0.0 AS qty FROM missing
+SELECT {cols}, yearweek, yearweek // 100 AS year, yearweek % 100 AS week, 0.0 AS qty FROM missing
 """
 
-# History rows: filled rows without week 53.
-HISTORY_SQL = f"SELECT * FROM ({FILLED_SALES_SQL}) WHERE week <= 52"
+
+def history_sql(typed: str, extra: str = "") -> str:
+    """History rows: filled rows without week 53."""
+    return f"SELECT * FROM ({filled_sql(typed, extra)}) WHERE week <= 52"
+
+
+WEEK_SPINE_SQL = week_spine_sql(SALES_TYPED_SQL)
+MISSING_WEEKS_SQL = missing_weeks_sql(SALES_TYPED_SQL)
+FILLED_SALES_SQL = filled_sql(SALES_TYPED_SQL)
+HISTORY_SQL = history_sql(SALES_TYPED_SQL)
 
 # The forecast origin L.
 LATEST_WEEK_SQL = f"SELECT max(yearweek) AS latest_yearweek FROM ({SALES_TYPED_SQL})"
