@@ -13,7 +13,7 @@ from sellwave.operators.joins import attach_by_key
 from sellwave.schema import SEGMENT, SERIES
 
 # Relative standard deviation of the distinct-series sketch (bounds the error near 1%).
-DISTINCT_RSD = 0.005
+DISTINCT_RSD = 0.01
 # Rank accuracy of the quantile sketch: rank error at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 1000
 # Rows sampled per segment-week; smaller groups are summed exactly.

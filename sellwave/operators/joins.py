@@ -57,3 +57,14 @@ def attach_by_key(
     cond = null_safe_condition(rows, right, [(k, f"_key_{i}") for i, k in enumerate(keys)])
     joined = rows.join(right, cond, how)
     return joined.drop(*[f"_key_{i}" for i in range(len(keys))])
+
+
+def filter_by_keys(rows: DataFrame, keys_df: DataFrame, keys: list[str], keep: bool = True, name: str = "keys") -> DataFrame:
+    """Rows whose ``keys`` appear (``keep``) or do not appear in ``keys_df``, NULL matching NULL.
+
+    The key list is materialized and broadcast when small, so the rows are not shuffled.
+    """
+    renamed = keys_df.select(*[F.col(k).alias(f"_key_{i}") for i, k in enumerate(keys)]).distinct()
+    right = sized_lookup(renamed, name)
+    cond = null_safe_condition(rows, right, [(k, f"_key_{i}") for i, k in enumerate(keys)])
+    return rows.join(right, cond, "left_semi" if keep else "left_anti")

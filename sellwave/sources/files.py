@@ -1,8 +1,9 @@
 """CSV input and output that round-trips text exactly.
 
-Spark's CSV writer trims leading and trailing blanks by default and reads an empty field
-back as NULL; these helpers fix the options so that NULL is written as an empty field,
-empty text as ``""``, blanks are kept and quotes are doubled as in RFC 4180.  Reading binds
+Spark's CSV writer trims leading and trailing blanks by default and its reader takes an
+empty field for NULL; these helpers fix the options so that NULL is written as an empty
+field and empty text as ``""`` (and read back that way), blanks are kept and quotes are
+doubled as in RFC 4180.  Reading binds
 columns by header name and never infers types.
 """
 
@@ -24,12 +25,15 @@ _WRITE_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
 }
+# Stand-in the parser gives a quoted empty field, so that it is not taken for NULL.
+_EMPTY_MARK = "\u0000\u0001empty\u0001\u0000"
+
 _READ_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
     "nullValue": "",
-    "emptyValue": "",
+    "emptyValue": _EMPTY_MARK,
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "inferSchema": "false",
@@ -57,6 +61,7 @@ def export_single_csv(df: DataFrame, path: str) -> None:
 def read_csv_text(spark: SparkSession, path: str, columns: list[str] | None = None, multiline: bool = False) -> DataFrame:
     """Read CSV files by header name, every column as text; select ``columns`` by name."""
     df = spark.read.options(**_READ_OPTIONS).option("multiLine", str(multiline).lower()).csv(path)
+    df = df.select(*[F.when(F.col(c) == _EMPTY_MARK, F.lit("")).otherwise(F.col(c)).alias(c) for c in df.columns])
     if columns is not None:
         missing = [c for c in columns if c not in df.columns]
         if missing:

@@ -22,6 +22,23 @@ def _qty_number_text(qty: Column) -> Column:
     return F.regexp_extract(qty, _QTY_PATTERN, 1)
 
 
+def _checked(raw: DataFrame, keep: list[str]) -> DataFrame:
+    """``keep`` plus the two checks, each computed once per row."""
+    return raw.select(
+        *[F.col(c) for c in keep],
+        is_valid_yearweek_text(F.col("yearweek")).alias("_yw_ok"),
+        _qty_number_text(F.col("qty")).alias("_qty_text"),
+    )
+
+
+def _reason() -> Column:
+    return (
+        F.when(~F.col("_yw_ok"), F.lit("bad_yearweek"))
+        .when(F.col("qty").isNull(), F.lit("missing_qty"))
+        .when(F.col("_qty_text") == "", F.lit("bad_qty"))
+    )
+
+
 def rejection_reason(df: DataFrame) -> Column:
     """First failing check of a raw row, or NULL for a valid row."""
     qty = F.col("qty")
@@ -32,34 +49,33 @@ def rejection_reason(df: DataFrame) -> Column:
     )
 
 
-def _typed_columns() -> list[Column]:
+def _typed(raw: DataFrame, extra: list[str]) -> DataFrame:
+    checked = _checked(raw, SERIES + ["yearweek"] + extra).where(F.col("_yw_ok") & (F.col("_qty_text") != ""))
     yw = F.col("yearweek").cast("int")
-    return [F.col(c) for c in SERIES] + [
+    return checked.select(
+        *[F.col(c) for c in SERIES],
         yw.alias("yearweek"),
         yearweek_year(yw).alias("year"),
         yearweek_week(yw).alias("week"),
-        _qty_number_text(F.col("qty")).cast("double").alias("qty"),
-    ]
-
-
-def _valid(df: DataFrame) -> DataFrame:
-    return df.where(rejection_reason(df).isNull())
+        F.col("_qty_text").cast("double").alias("qty"),
+        *[F.col(c) for c in extra],
+    )
 
 
 def sales_typed(raw: DataFrame) -> DataFrame:
     """Valid rows as the ten typed sales columns, repeats kept, dimensions as stored."""
-    return _valid(raw).select(*_typed_columns())
+    return _typed(raw, [])
 
 
 def sales_with_lineage(raw: DataFrame) -> DataFrame:
     """Valid typed rows plus ``received_at`` and ``source_file`` unchanged."""
-    return _valid(raw).select(*_typed_columns(), *[F.col(c) for c in LINEAGE])
+    return _typed(raw, LINEAGE)
 
 
 def sales_quarantine(raw: DataFrame) -> DataFrame:
     """Invalid rows, all delivered columns unchanged, with the first failing reason."""
-    reason = rejection_reason(raw)
-    return raw.select(*[F.col(c) for c in SALES + LINEAGE], reason.alias("reason")).where(F.col("reason").isNotNull())
+    checked = _checked(raw, SALES + LINEAGE)
+    return checked.select(*[F.col(c) for c in SALES + LINEAGE], _reason().alias("reason")).where(F.col("reason").isNotNull())
 
 
 def split_valid_invalid(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
