@@ -24,17 +24,20 @@ def _floor_div(a: Column, b: int) -> Column:
     return F.floor(a / F.lit(b)).cast("long")
 
 
-def _jan1_weekday(year: Column) -> Column:
-    """Weekday of 1 January (0 = Sunday ... 6 = Saturday) by Gauss's rule."""
-    y = year.cast("long") - 1
-    return F.pmod(F.lit(1) + y + _floor_div(y, 4) - _floor_div(y, 100) + _floor_div(y, 400), F.lit(7))
+def _div_nonneg(a: Column, b: int) -> Column:
+    """Integer division of a non-negative long (truncation equals floor there)."""
+    return (a / F.lit(b)).cast("long")
 
 
 def iso_weeks_in_year(year: Column | str) -> Column:
-    """Number of ISO weeks in ``year``: 53 when it starts on a Thursday, or on a Wednesday
-    in a leap year (equivalently, when 28 December falls in week 53); else 52."""
+    """Number of ISO weeks in ``year`` (1 or later): 53 when 1 January is a Thursday, or a
+    Wednesday in a leap year (equivalently, when 28 December falls in week 53); else 52.
+
+    The weekday of 1 January comes from Gauss's rule, in integer arithmetic only.
+    """
     y = _col(year).cast("long")
-    dow = _jan1_weekday(y)
+    p = y - 1
+    dow = F.pmod(F.lit(1) + p + _div_nonneg(p, 4) - _div_nonneg(p, 100) + _div_nonneg(p, 400), F.lit(7))
     leap = ((F.pmod(y, F.lit(4)) == 0) & (F.pmod(y, F.lit(100)) != 0)) | (F.pmod(y, F.lit(400)) == 0)
     long_year = (dow == 4) | ((dow == 3) & leap)
     return F.when(long_year, F.lit(53)).otherwise(F.lit(52)).cast("int")
@@ -49,11 +52,16 @@ def yearweek_week(yw: Column | str) -> Column:
 
 
 def is_valid_yearweek_text(text: Column | str) -> Column:
-    """True when ``text`` is six ASCII digits ``YYYYWW`` naming an existing ISO week."""
+    """True when ``text`` is six ASCII digits ``YYYYWW`` naming an existing ISO week.
+
+    The shape test strips ASCII digits with ``translate`` instead of a regular expression,
+    and the label is parsed once; the checks then are integer comparisons.
+    """
     t = _col(text)
-    shaped = t.rlike("^[0-9]{6}$")
-    year = F.when(shaped, F.substring(t, 1, 4)).try_cast("int")
-    week = F.when(shaped, F.substring(t, 5, 2)).try_cast("int")
+    shaped = (F.length(t) == 6) & (F.translate(t, "0123456789", "") == "")
+    yw = t.try_cast("int")
+    year = _div_nonneg(yw.cast("long"), 100)
+    week = F.pmod(yw, F.lit(100))
     return F.coalesce(shaped & (year >= 1) & (week >= 1) & (week <= iso_weeks_in_year(year)), F.lit(False))
 
 

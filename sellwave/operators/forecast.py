@@ -82,11 +82,12 @@ def profile_for_forecast(hist: DataFrame, latest: Column, lookback: int = 4, hor
 def attach_profile(flat: DataFrame, profile: DataFrame, rounded: bool = True) -> DataFrame:
     """Each forecast row with its profile value for its key and week (NULL without a match).
 
-    The profile is materialized and broadcast when its row count allows; otherwise the
-    join is a sort-merge join with NULL-safe keys.
+    Both sides are small aggregates (a few rows per series, a few weeks per profile key),
+    so the join is left to adaptive execution, which broadcasts the profile at run time
+    when its measured size allows and keeps a sort-merge join otherwise.
     """
     values = profile.select(*PROFILE, "week", (round_two_places("qty_mean") if rounded else F.col("qty_mean")).alias("seasonality"))
-    return attach_by_key(flat, values, PROFILE + ["week"], how="left", name="profile")
+    return attach_by_key(flat, values, PROFILE + ["week"], how="left", name="profile", sized=False)
 
 
 def seasonal_baseline(attached: DataFrame, latest: Column) -> DataFrame:
@@ -121,7 +122,7 @@ def profile_mean_forecast(flat: DataFrame, profile: DataFrame) -> DataFrame:
 
 def forecast_result_table(seasonal: DataFrame, stats: DataFrame, latest: Column) -> DataFrame:
     """The fourteen-column result table; ``seasonal`` must carry the working column ``level``."""
-    with_mean = attach_by_key(seasonal, stats.select(*SEGMENT, "qty_mean"), SEGMENT, how="left", name="segment-mean")
+    with_mean = attach_by_key(seasonal, stats.select(*SEGMENT, "qty_mean"), SEGMENT, how="left", name="segment-mean", sized=False)
     index = F.when(F.col("yearweek") > latest, F.lit(None).cast("double")).otherwise(ratio_or_zero("qty", "qty_mean"))
     return with_mean.select(
         F.col("regionSeg1").alias("REGIONSEG1"),

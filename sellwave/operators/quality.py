@@ -3,7 +3,8 @@
 Each check aggregates before it joins: the sales are reduced to one row per item, site or
 series-week first (map-side combined), and only those small results meet the master
 tables.  A site that holds a large share of all rows therefore never concentrates rows in
-one task.
+one task.  The site directory is read from a Parquet file whose size the planner knows,
+so it is broadcast by the planner's own size check.
 """
 
 from __future__ import annotations
@@ -73,7 +74,7 @@ def unknown_sites(sales: DataFrame, sites: DataFrame) -> DataFrame:
     """Country, retailer and site combinations the site directory does not confirm."""
     combos = sales.groupBy("regionSeg1", "regionSeg2", "regionSeg3").agg(F.count(F.lit(1)).alias("rows"))
     lookup = _site_lookup(sites).where(F.col("regionSeg3").isNotNull()).withColumn("_known", F.lit(True))
-    joined = attach_by_key(combos, lookup, ["regionSeg3"], how="left", name="site-directory")
+    joined = attach_by_key(combos, lookup, ["regionSeg3"], how="left", name="site-directory", sized=False)
     differs = ~F.coalesce(F.col("retailer_code") == F.col("regionSeg2"), F.lit(False)) | ~F.coalesce(
         F.col("country_code") == F.col("regionSeg1"), F.lit(False)
     )
@@ -87,5 +88,5 @@ def site_week_totals(sales: DataFrame, sites: DataFrame) -> DataFrame:
     """Units sold per site and week, with the site's name, retailer and country."""
     totals = sales.groupBy("regionSeg3", "yearweek").agg(F.count(F.lit(1)).alias("rows"), F.sum("qty").alias("qty_sum"))
     lookup = _site_lookup(sites).where(F.col("regionSeg3").isNotNull())
-    joined = attach_by_key(totals, lookup, ["regionSeg3"], how="left", name="site-directory")
+    joined = attach_by_key(totals, lookup, ["regionSeg3"], how="left", name="site-directory", sized=False)
     return joined.select("regionSeg3", "yearweek", "rows", "qty_sum", "site_name", "retailer_code", "country_code")

@@ -15,11 +15,17 @@ from pyspark.sql import functions as F
 from sellwave.functions.weeks import is_valid_yearweek_text, yearweek_week, yearweek_year
 from sellwave.schema import LINEAGE, SALES, SERIES
 
-_QTY_PATTERN = r"^\s*(-?[0-9]+(\.[0-9]+)?)\s*$"
+_QTY_PATTERN = r"^\s*-?[0-9]+(\.[0-9]+)?\s*$"
+# The white space the pattern allows around a quantity (Java's \s).
+_BLANKS = " \t\n\u000b\f\r"
 
 
-def _qty_number_text(qty: Column) -> Column:
-    return F.regexp_extract(qty, _QTY_PATTERN, 1)
+def _qty_ok(qty: Column) -> Column:
+    return F.coalesce(qty.rlike(_QTY_PATTERN), F.lit(False))
+
+
+def _qty_value(qty: Column) -> Column:
+    return F.trim(qty, F.lit(_BLANKS)).cast("double")
 
 
 def _checked(raw: DataFrame, keep: list[str]) -> DataFrame:
@@ -27,7 +33,7 @@ def _checked(raw: DataFrame, keep: list[str]) -> DataFrame:
     return raw.select(
         *[F.col(c) for c in keep],
         is_valid_yearweek_text(F.col("yearweek")).alias("_yw_ok"),
-        _qty_number_text(F.col("qty")).alias("_qty_text"),
+        _qty_ok(F.col("qty")).alias("_qty_ok"),
     )
 
 
@@ -35,7 +41,7 @@ def _reason() -> Column:
     return (
         F.when(~F.col("_yw_ok"), F.lit("bad_yearweek"))
         .when(F.col("qty").isNull(), F.lit("missing_qty"))
-        .when(F.col("_qty_text") == "", F.lit("bad_qty"))
+        .when(~F.col("_qty_ok"), F.lit("bad_qty"))
     )
 
 
@@ -45,19 +51,19 @@ def rejection_reason(df: DataFrame) -> Column:
     return (
         F.when(~is_valid_yearweek_text(F.col("yearweek")), F.lit("bad_yearweek"))
         .when(qty.isNull(), F.lit("missing_qty"))
-        .when(_qty_number_text(qty) == "", F.lit("bad_qty"))
+        .when(~_qty_ok(qty), F.lit("bad_qty"))
     )
 
 
 def _typed(raw: DataFrame, extra: list[str]) -> DataFrame:
-    checked = _checked(raw, SERIES + ["yearweek"] + extra).where(F.col("_yw_ok") & (F.col("_qty_text") != ""))
+    checked = _checked(raw, SERIES + ["yearweek", "qty"] + extra).where(F.col("_yw_ok") & F.col("_qty_ok"))
     yw = F.col("yearweek").cast("int")
     return checked.select(
         *[F.col(c) for c in SERIES],
         yw.alias("yearweek"),
         yearweek_year(yw).alias("year"),
         yearweek_week(yw).alias("week"),
-        F.col("_qty_text").cast("double").alias("qty"),
+        _qty_value(F.col("qty")).alias("qty"),
         *[F.col(c) for c in extra],
     )
 

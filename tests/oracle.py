@@ -27,7 +27,7 @@ def _norm_value(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, 6) + 0.0
+        return float(v) + 0.0
     if isinstance(v, (list, tuple)):
         return tuple(_norm_value(x) for x in v)
     if hasattr(v, "tolist"):
@@ -42,11 +42,23 @@ def _norm_value(v):
     return v
 
 
+def _sort_key(t):
+    return tuple((x is None, str(type(x)), (round(x, 6) if isinstance(x, float) else x) if x is not None else 0) for x in t)
+
+
 def normalized_rows(rows, columns):
     out = []
     for r in rows:
         out.append(tuple(_norm_value(r[c]) for c in columns))
-    return sorted(out, key=lambda t: tuple((x is None, str(type(x)), x if x is not None else 0) for x in t))
+    return sorted(out, key=_sort_key)
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def spark_rows(df):
@@ -68,4 +80,4 @@ def assert_same(df, con, sql, columns=None):
     d_rows = normalized_rows(d, cols)
     assert len(s_rows) == len(d_rows), f"row counts differ: spark {len(s_rows)} vs oracle {len(d_rows)}"
     for a, b in zip(s_rows, d_rows):
-        assert a == b, f"first difference: spark {a} vs oracle {b}"
+        assert _close(a, b), f"first difference: spark {a} vs oracle {b}"
