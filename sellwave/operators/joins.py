@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sellwave.session import work_dir
+from sellwave.session import materialize
 
 # Largest lookup table, in rows, that is broadcast to every task.
 MAX_BROADCAST_ROWS = 500_000
@@ -28,14 +28,6 @@ def null_safe_condition(left: DataFrame, right: DataFrame, pairs: list[tuple[str
     return cond
 
 
-def materialize(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` as Parquet under the shared work folder and read it back."""
-    spark = df.sparkSession
-    path = work_dir(spark, name)
-    df.write.parquet(path)
-    return spark.read.parquet(path)
-
-
 def sized_lookup(table: DataFrame, name: str, max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Materialize a lookup table and mark it for broadcast when its row count allows."""
     saved = materialize(table, name)

@@ -9,7 +9,7 @@ length of the history.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sellwave.functions.weeks import (
@@ -46,12 +46,17 @@ def week_spine(span: DataFrame, keys: list[str] = SERIES) -> DataFrame:
 
 
 def _gap_ordinals(sales: DataFrame, keys: list[str]) -> DataFrame:
-    """Per series, the week ordinals inside its span that have no row."""
-    observed = sales.select(*keys, week_ordinal("yearweek").alias("_ord")).groupBy(*keys).agg(
-        F.min("_ord").alias("_first"), F.max("_ord").alias("_last"), F.collect_set("_ord").alias("_seen")
-    )
-    gaps = F.array_except(F.sequence("_first", "_last"), "_seen")
-    return observed.select(*keys, F.explode(gaps).alias("_ord"))
+    """Per series, the week ordinals inside its span that have no row.
+
+    Rows are ordered by week within their series; each row's successor is the next row,
+    so the weeks strictly between a row and its successor are the gaps.  Repeated rows of a
+    week have themselves as successor and add nothing, so every gap is produced once.  This
+    is one shuffle by series and a sort, with no per-series arrays in an aggregate.
+    """
+    weeks = sales.select(*keys, week_ordinal("yearweek").alias("_ord"))
+    following = F.lead("_ord").over(Window.partitionBy(*keys).orderBy("_ord"))
+    pairs = weeks.select(*keys, "_ord", following.alias("_next")).where(F.col("_next") > F.col("_ord") + 1)
+    return pairs.select(*keys, F.explode(F.sequence(F.col("_ord") + 1, F.col("_next") - 1)).alias("_ord"))
 
 
 def missing_weeks(sales: DataFrame, keys: list[str] = SERIES) -> DataFrame:
@@ -88,8 +93,14 @@ def latest_week(sales: DataFrame) -> DataFrame:
 
 
 def latest_week_value(sales: DataFrame) -> Column:
-    """L as a scalar subquery, evaluated once per query and shared by every use."""
-    return latest_week(sales).scalar()
+    """L as a literal: one small aggregate is run first and its single value is returned.
+
+    With L a literal, the window bounds, the target weeks of the profile and the future
+    week labels are constant-folded by the optimizer instead of being derived per row.
+    Returns NULL when there is no valid row.
+    """
+    value = latest_week(sales).first()[0]
+    return F.lit(value).cast("int")
 
 
 def recent_weeks(hist: DataFrame, latest: Column, lookback: int = 4) -> DataFrame:

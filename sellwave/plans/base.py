@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sellwave.operators.series import history, latest_week_value
 from sellwave.sources.sales import sales_typed, sales_with_lineage
-from sellwave.sources.tables import read_table
+from sellwave.session import materialize
+from sellwave.sources.tables import read_table, spread
 
 
 def raw_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,6 +26,18 @@ def typed_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales_typed(raw_sales(spark, data_dir))
 
 
+def staged_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed sales validated once and written to the shared work folder.
+
+    Jobs that read the typed rows several times (history for statistics and for the
+    join back, recent rows and profiles, the forecast origin) read this copy instead of
+    parsing and validating the delivered text on every pass.  A table that arrives in
+    fewer splits than there are cores is spread before writing, so later passes run in
+    parallel.
+    """
+    return materialize(spread(typed_sales(spark, data_dir)), "typed-sales")
+
+
 def lineage_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales_with_lineage(raw_sales(spark, data_dir))
 

@@ -21,7 +21,7 @@ from sellwave.plans.base import (
     SERIES_COLS_SQL,
     history_sql,
     monday_sql,
-    typed_sales,
+    staged_sales,
 )
 from sellwave.session import work_dir
 from sellwave.sources.tables import publish_parquet
@@ -34,7 +34,7 @@ class ForecastInputs:
     """The history, the origin L and the recent rows of one data folder, built lazily."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
-        self.sales = typed_sales(spark, data_dir)
+        self.sales = staged_sales(spark, data_dir)
         self.hist = S.history(self.sales)
         self.latest = S.latest_week_value(self.sales)
         self.recent = S.recent_weeks(self.hist, self.latest, LOOKBACK)
@@ -101,7 +101,7 @@ def forecast_result_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flat forecast made four weeks before L, against the actual sales of those weeks."""
-    sales = typed_sales(spark, data_dir)
+    sales = staged_sales(spark, data_dir)
     origin = F.array(week_ordinal(S.latest_week_value(sales)) - LOOKBACK)
     rows = B.backtest_rows(B.weekly_arrays(sales), origin, HORIZON, LOOKBACK)
     return rows.select(*S.SERIES, "yearweek", "forecast", "actual", "abs_error")
@@ -109,7 +109,7 @@ def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_origin_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flat-forecast backtest at each of the twelve origins L-15 .. L-4, summarized."""
-    sales = typed_sales(spark, data_dir)
+    sales = staged_sales(spark, data_dir)
     last = week_ordinal(S.latest_week_value(sales))
     origins = F.sequence(last - 15, last - 4)
     return B.accuracy_by_origin(B.backtest_rows(B.weekly_arrays(sales), origins, HORIZON, LOOKBACK))

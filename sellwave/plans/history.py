@@ -22,6 +22,7 @@ from sellwave.plans.base import (
     latest,
     monday_sql,
     raw_sales,
+    staged_sales,
     typed_sales,
 )
 from sellwave.sources.sales import sales_quarantine as quarantine_rows
@@ -200,8 +201,8 @@ FROM (SELECT {SERIES_COLS_SQL}, min(yearweek) AS first_yearweek, max(yearweek) A
 
 def stale_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Series with no row in the recent window, and how many weeks they have been silent."""
-    sales = typed_sales(spark, data_dir)
-    L = latest(spark, data_dir)
+    sales = staged_sales(spark, data_dir)
+    L = S.latest_week_value(sales)
     return S.stale_series(sales, S.recent_weeks(S.history(sales), L), L)
 
 

@@ -34,11 +34,13 @@ def work_dir(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/sellwave/{job}-{uuid.uuid4().hex}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` into the shared checkpoint folder and return the saved copy.
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet to a new folder under the shared work folder and read it back.
 
-    Reliable checkpoints survive the loss of any executor, unlike cached or locally
-    checkpointed blocks.
+    Used where a plan would otherwise recompute the same input several times, and to cut
+    lineage: a lost executor then recomputes from the written copy, not from the source.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = work_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
