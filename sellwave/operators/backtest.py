@@ -17,57 +17,85 @@ from sellwave.functions.weeks import week_ordinal, yearweek_from_ordinal, yearwe
 from sellwave.schema import SERIES
 
 
-def weekly_arrays(sales: DataFrame, keys: list[str] = SERIES) -> DataFrame:
-    """Per series, an array of (ordinal, rows52, qty52, qty_all) per observed week."""
-    per_week = sales.groupBy(*keys, "yearweek").agg(
+def weekly_counts(sales: DataFrame, keys: list[str] = SERIES) -> DataFrame:
+    """Per series and week: history rows (week 53 excluded), their qty, and all rows' qty."""
+    return sales.groupBy(*keys, "yearweek").agg(
         F.count(F.when(F.col("week") <= 52, 1)).alias("rows52"),
         F.sum(F.when(F.col("week") <= 52, F.col("qty")).otherwise(0.0)).alias("qty52"),
         F.sum("qty").alias("qty_all"),
     )
-    entry = F.struct(week_ordinal("yearweek").alias("ord"), "rows52", "qty52", "qty_all")
-    return per_week.groupBy(*keys).agg(F.collect_list(entry).alias("obs"))
-
-
-def level_at(obs: Column, origin_ord: Column, lookback: int = 4) -> Column:
-    """The recent level at origin ``O`` (an ordinal), or NULL when the series has no row."""
-    start = origin_ord - lookback
-    in_window = F.filter(obs, lambda x: (x["ord"] > start) & (x["ord"] <= origin_ord))
-    rows = F.aggregate(in_window, F.lit(0).cast("long"), lambda acc, x: acc + x["rows52"])
-    total = F.aggregate(in_window, F.lit(0.0), lambda acc, x: acc + x["qty52"])
-    seen = F.transform(obs, lambda x: x["ord"])
-    first = F.array_min(seen)
-    last_at = F.array_max(F.transform(F.filter(obs, lambda x: x["ord"] <= origin_ord), lambda x: x["ord"]))
-    candidates = F.sequence(start + 1, origin_ord)
-    fillers = F.size(
-        F.filter(
-            candidates,
-            lambda w: (w >= first) & (w <= last_at) & ~F.array_contains(seen, w) & (yearweek_week(yearweek_from_ordinal(w)) <= 52),
-        )
+
+
+def weekly_arrays(per_week: DataFrame, keys: list[str] = SERIES) -> DataFrame:
+    """Per series: its observed weeks (ordinals, ``seen``), the first of them, and an array
+    of (ordinal, rows52, qty52) per observed week."""
+    weeks = per_week.select(*keys, week_ordinal("yearweek").alias("ord"), "rows52", "qty52")
+    return weeks.groupBy(*keys).agg(
+        F.collect_list(F.struct("ord", "rows52", "qty52")).alias("obs"),
+        F.collect_list("ord").alias("seen"),
+        F.min("ord").alias("first"),
     )
-    n = rows + F.when(last_at.isNull(), F.lit(0)).otherwise(fillers)
-    return F.when(n > 0, total / n)
 
 
-def actual_at(obs: Column, target_ord: Column) -> Column:
-    """Total qty over all rows of the target week (0.0 when none)."""
-    return F.aggregate(
-        F.filter(obs, lambda x: x["ord"] == target_ord), F.lit(0.0), lambda acc, x: acc + x["qty_all"]
+def _with_levels(per_origin: DataFrame, keys: list[str], lookback: int) -> DataFrame:
+    """The recent level at each row's origin ``_o`` (an ordinal), NULL without history.
+
+    Each step is its own projection, so the per-series arrays are scanned once per origin.
+    """
+    o = F.col("_o")
+    start = o - lookback
+    window_rows = per_origin.select(
+        *keys,
+        "_o",
+        "seen",
+        "first",
+        F.filter("obs", lambda x: (x["ord"] > start) & (x["ord"] <= o)).alias("_in"),
+        F.array_max(F.filter("seen", lambda w: w <= o)).alias("_last_at"),
     )
+    candidates = F.sequence(start + 1, o)
+    counted = window_rows.select(
+        *keys,
+        "_o",
+        F.aggregate("_in", F.lit(0).cast("long"), lambda acc, x: acc + x["rows52"]).alias("_rows"),
+        F.aggregate("_in", F.lit(0.0), lambda acc, x: acc + x["qty52"]).alias("_total"),
+        F.when(F.col("_last_at").isNull(), F.lit(0)).otherwise(
+            F.size(
+                F.filter(
+                    candidates,
+                    lambda w: (w >= F.col("first"))
+                    & (w <= F.col("_last_at"))
+                    & ~F.array_contains(F.col("seen"), w)
+                    & (yearweek_week(yearweek_from_ordinal(w)) <= 52),
+                )
+            )
+        ).alias("_fillers"),
+    )
+    n = F.col("_rows") + F.col("_fillers")
+    return counted.select(*keys, "_o", F.when(n > 0, F.col("_total") / n).alias("level"))
+
 
+def backtest_rows(per_week: DataFrame, origins: Column, horizon: int = 4, lookback: int = 4, keys: list[str] = SERIES) -> DataFrame:
+    """Per series, origin and step: the level at the origin and the actual of O+step.
 
-def backtest_rows(arrays: DataFrame, origins: Column, horizon: int = 4, lookback: int = 4, keys: list[str] = SERIES) -> DataFrame:
-    """Per series, origin and step: the level at the origin and the actual of O+step."""
-    per_origin = arrays.select(*keys, "obs", F.explode(origins).alias("_o"))
-    leveled = per_origin.select(*keys, "obs", "_o", level_at(F.col("obs"), F.col("_o"), lookback).alias("level"))
-    leveled = leveled.where(F.col("level").isNotNull())
-    steps = leveled.select(*keys, "obs", "_o", "level", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step"))
-    return steps.select(
+    Levels come from each series' week arrays; actuals are looked up by joining the
+    targets with the weekly totals on series and week (0.0 where the series sold nothing).
+    """
+    arrays = weekly_arrays(per_week, keys)
+    per_origin = arrays.select(*keys, "obs", "seen", "first", F.explode(origins).alias("_o"))
+    leveled = _with_levels(per_origin, keys, lookback).where(F.col("level").isNotNull())
+    steps = leveled.select(*keys, "_o", "level", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step"))
+    targets = steps.select(
         *keys,
         yearweek_from_ordinal(F.col("_o")).alias("origin_yearweek"),
         F.col("step").cast("int").alias("step"),
         yearweek_from_ordinal(F.col("_o") + F.col("step")).alias("yearweek"),
         F.col("level").alias("forecast"),
-        actual_at(F.col("obs"), F.col("_o") + F.col("step")).alias("actual"),
+    )
+    actuals = per_week.select(*[F.col(k).alias(f"_a_{k}") for k in keys], F.col("yearweek").alias("_a_yw"), "qty_all")
+    cond = [targets[k].eqNullSafe(actuals[f"_a_{k}"]) for k in keys] + [targets["yearweek"] == actuals["_a_yw"]]
+    joined = targets.join(actuals, cond, "left")
+    return joined.select(
+        *keys, "origin_yearweek", "step", "yearweek", "forecast", F.coalesce(F.col("qty_all"), F.lit(0.0)).alias("actual")
     ).withColumn("abs_error", F.abs(F.col("actual") - F.col("forecast")))
 
 

@@ -103,7 +103,7 @@ def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flat forecast made four weeks before L, against the actual sales of those weeks."""
     sales = staged_sales(spark, data_dir)
     origin = F.array(week_ordinal(S.latest_week_value(sales)) - LOOKBACK)
-    rows = B.backtest_rows(B.weekly_arrays(sales), origin, HORIZON, LOOKBACK)
+    rows = B.backtest_rows(B.weekly_counts(sales), origin, HORIZON, LOOKBACK)
     return rows.select(*S.SERIES, "yearweek", "forecast", "actual", "abs_error")
 
 
@@ -112,7 +112,7 @@ def rolling_origin_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     sales = staged_sales(spark, data_dir)
     last = week_ordinal(S.latest_week_value(sales))
     origins = F.sequence(last - 15, last - 4)
-    return B.accuracy_by_origin(B.backtest_rows(B.weekly_arrays(sales), origins, HORIZON, LOOKBACK))
+    return B.accuracy_by_origin(B.backtest_rows(B.weekly_counts(sales), origins, HORIZON, LOOKBACK))
 
 
 def exponential_smoothing_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,12 +65,12 @@ def _brute_level(rows, origin_yw, spark):
 def test_backtest_levels_match_cut_and_rebuild(spark):
     rows = [("I1", 202040, 5), ("I1", 202044, 9), ("I1", 202053, 30), ("I1", 202102, 4), ("I1", 202102, 6), ("I1", 202110, 1)]
     df = sales(spark, rows)
-    arrays = B.weekly_arrays(df)
+    per_week = B.weekly_counts(df)
     origins = [202045, 202047, 202053, 202101, 202103, 202105]
     from sellwave.functions.weeks import week_ordinal
 
     ords = [r[0] for r in spark.createDataFrame([(o,) for o in origins], "o int").select(week_ordinal("o")).collect()]
-    got = B.backtest_rows(arrays, F.array(*[F.lit(o) for o in ords])).where(F.col("step") == 1).collect()
+    got = B.backtest_rows(per_week, F.array(*[F.lit(o) for o in ords])).where(F.col("step") == 1).collect()
     by_origin = {r["origin_yearweek"]: r["forecast"] for r in got}
     for o in origins:
         expected = _brute_level(rows, o, spark)
