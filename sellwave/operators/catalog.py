@@ -113,10 +113,14 @@ def numbered_inserts(table: DataFrame, reqs: DataFrame, key: str = "idx") -> Dat
     return numbered.crossJoin(F.broadcast(top)).withColumn(key, (F.col("_m") + F.col("_n")).cast("long")).drop("_m", "_n")
 
 
+def appended_rows(table: DataFrame, changes: DataFrame, key: str = "idx") -> DataFrame:
+    """One new row per insert request, keyed ``M + n`` in request order."""
+    return numbered_inserts(table, requests(changes), key).select(*CATALOG_COLUMNS)
+
+
 def table_append(table: DataFrame, changes: DataFrame, key: str = "idx") -> DataFrame:
     """The table plus one row per insert request, keyed ``M + n`` in request order."""
-    new_rows = numbered_inserts(table, requests(changes), key)
-    return table.select(*CATALOG_COLUMNS).unionByName(new_rows.select(*CATALOG_COLUMNS))
+    return table.select(*CATALOG_COLUMNS).unionByName(appended_rows(table, changes, key))
 
 
 def table_delete_by_key(table: DataFrame, changes: DataFrame, key: str = "idx") -> DataFrame:

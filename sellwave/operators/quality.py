@@ -90,3 +90,10 @@ def site_week_totals(sales: DataFrame, sites: DataFrame) -> DataFrame:
     lookup = _site_lookup(sites).where(F.col("regionSeg3").isNotNull())
     joined = attach_by_key(totals, lookup, ["regionSeg3"], how="left", name="site-directory", sized=False)
     return joined.select("regionSeg3", "yearweek", "rows", "qty_sum", "site_name", "retailer_code", "country_code")
+
+
+def segment_week_totals(sales: DataFrame) -> DataFrame:
+    """Valid rows and units sold per segment and week (map-side combined)."""
+    return sales.groupBy("regionSeg1", "productSeg2", "regionSeg3", "yearweek").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("qty").alias("qty_sum")
+    )

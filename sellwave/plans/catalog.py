@@ -87,9 +87,17 @@ TABLE_CREATE_SQL = "SELECT * FROM item_catalog WHERE false"
 
 
 def table_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The catalog with the insert requests appended under new keys; written and read back."""
-    out = C.table_append(_catalog(spark, data_dir), _changes(spark, data_dir))
-    return publish_parquet(out, work_dir(spark, "catalog-append"))
+    """The insert requests appended under new keys to a working copy of the catalog table.
+
+    The copy is written first; the new rows are then added with an append write, so the
+    existing files of the table are left as they are.
+    """
+    catalog = _catalog(spark, data_dir)
+    path = work_dir(spark, "catalog-append")
+    table = publish_parquet(catalog, path)
+    new_rows = C.appended_rows(table, _changes(spark, data_dir))
+    new_rows.write.mode("append").parquet(path)
+    return spark.read.schema(catalog.schema).parquet(path)
 
 
 _REQUESTS = "(SELECT DISTINCT * FROM catalog_changes)"

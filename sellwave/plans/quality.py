@@ -102,6 +102,17 @@ LEFT JOIN site_directory d ON d.site_code = s.regionSeg3
 """
 
 
+def segment_week_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid rows and units per segment and week: the batch form of the running totals."""
+    return Q.segment_week_totals(typed_sales(spark, data_dir))
+
+
+SEGMENT_WEEK_TOTALS_SQL = f"""
+SELECT regionSeg1, productSeg2, regionSeg3, yearweek, count(*) AS rows, sum(qty) AS qty_sum
+FROM ({SALES_TYPED_SQL}) GROUP BY ALL
+"""
+
+
 def approx_series_per_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated number of distinct series in each segment."""
     return A.approx_series_per_segment(typed_sales(spark, data_dir))

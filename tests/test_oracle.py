@@ -63,6 +63,7 @@ CASES = [
     (quality.orphan_item_sales, quality.ORPHAN_ITEM_SALES_SQL),
     (quality.unknown_site_sales, quality.UNKNOWN_SITE_SALES_SQL),
     (quality.site_week_totals, quality.SITE_WEEK_TOTALS_SQL),
+    (quality.segment_week_totals, quality.SEGMENT_WEEK_TOTALS_SQL),
     (ingest.sales_file_ingest, ingest.SALES_FILE_INGEST_SQL),
     (refresh.incremental_seasonality_refresh, refresh.INCREMENTAL_SEASONALITY_REFRESH_SQL),
 ]
