@@ -9,7 +9,7 @@ from sellwave.functions.weeks import week_ordinal
 from sellwave.operators import backtest as B
 from sellwave.operators import forecast as FC
 from sellwave.operators import series as S
-from sellwave.operators.seasonality import segment_stats, weekly_profile
+from sellwave.operators.seasonality import segment_stats
 from sellwave.plans.base import (
     HISTORY_SQL,
     LATEST_WEEK_SQL,

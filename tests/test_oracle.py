@@ -9,19 +9,19 @@ from sellwave.plans import catalog, forecast, history, ingest, quality, refresh,
 from .oracle import assert_same, duck
 
 CASES = [
-    (history.sales_typed, history.SALES_TYPED_SQL),
+    (history.sales_typed, history.SALES_TYPED_JOB_SQL),
     (history.sales_quarantine, history.SALES_QUARANTINE_SQL),
     (history.iso_weeks_in_year, history.ISO_WEEKS_IN_YEAR_SQL),
     (history.yearweek_add, history.YEARWEEK_ADD_SQL),
     (history.yearweek_sub, history.YEARWEEK_SUB_SQL),
     (history.yearweek_parts, history.YEARWEEK_PARTS_SQL),
     (history.series_span, history.SERIES_SPAN_SQL),
-    (history.week_spine, history.WEEK_SPINE_SQL),
-    (history.missing_weeks, history.MISSING_WEEKS_SQL),
-    (history.fill_missing_weeks, history.FILLED_SALES_SQL),
-    (history.drop_week_53, history.HISTORY_SQL),
-    (history.latest_week, history.LATEST_WEEK_SQL),
-    (history.recent_weeks, history.RECENT_SQL),
+    (history.week_spine, history.WEEK_SPINE_JOB_SQL),
+    (history.missing_weeks, history.MISSING_WEEKS_JOB_SQL),
+    (history.fill_missing_weeks, history.FILL_MISSING_WEEKS_SQL),
+    (history.drop_week_53, history.DROP_WEEK_53_SQL),
+    (history.latest_week, history.LATEST_WEEK_JOB_SQL),
+    (history.recent_weeks, history.RECENT_WEEKS_SQL),
     (history.series_slice, history.SERIES_SLICE_SQL),
     (history.extend_series, history.EXTEND_SERIES_SQL),
     (history.series_coverage, history.SERIES_COVERAGE_SQL),
