@@ -68,13 +68,26 @@ def fill_missing_weeks(sales: DataFrame, keys: list[str] = SERIES) -> DataFrame:
     """All input rows unchanged plus a ``qty = 0`` row for each missing week.
 
     Only gaps inside a series' own span are filled; week 53 is filled where the year has
-    one.  The filler rows come from one aggregate per series followed by an ``explode``;
-    no join against the sales is needed, and the union keeps repeats.
+    one.  The rows are ordered by week within their series (one shuffle by series, which
+    is balanced because a series is bounded by the history length); each row is emitted
+    together with the zero rows for the weeks between it and the next row of its series.
+    Repeated rows of a week have a successor in the same week and emit only themselves.
     """
-    fillers = _gap_ordinals(sales, keys).select(
-        *keys, *_calendar(yearweek_from_ordinal("_ord")), F.lit(0.0).alias("qty")
-    )
-    return sales.select(*SALES).unionByName(fillers.select(*SALES))
+    ordered = sales.select(*SALES, week_ordinal("yearweek").alias("_ord"))
+    following = F.lead("_ord").over(Window.partitionBy(*keys).orderBy("_ord"))
+    paired = ordered.select("*", following.alias("_next"))
+    gap_weeks = F.when(
+        F.col("_next") > F.col("_ord") + 1, F.sequence(F.col("_ord") + 1, F.col("_next") - 1)
+    ).otherwise(F.array().cast("array<int>"))
+
+    def filler(o: Column) -> Column:
+        return F.struct(yearweek_from_ordinal(o).alias("yearweek"), F.lit(0.0).alias("qty"))
+
+    own = F.struct(F.col("yearweek").alias("yearweek"), F.col("qty").alias("qty"))
+    rows = F.concat(F.array(own), F.transform(gap_weeks, filler))
+    exploded = paired.select(*keys, F.explode(rows).alias("_r"))
+    yw = F.col("_r.yearweek")
+    return exploded.select(*keys, *_calendar(yw), F.col("_r.qty").alias("qty"))
 
 
 def drop_week_53(filled: DataFrame) -> DataFrame:
