@@ -1,4 +1,4 @@
-"""Inputs shared by the jobs, and reference SQL fragments that state them independently.
+"""Inputs shared by the jobs, and DuckDB SQL fragments that state the same inputs independently.
 
 Each job takes ``(spark, data_dir)``: ``data_dir`` holds one Parquet file per table
 (``sell_out_weekly``, ``item_catalog``, ``catalog_changes``, ``site_directory``).  The SQL

@@ -214,7 +214,7 @@ FROM (SELECT {SERIES_COLS_SQL}, max(yearweek) AS l FROM ({SALES_TYPED_SQL}) GROU
 WHERE NOT EXISTS (SELECT 1 FROM recent r WHERE {' AND '.join(f'r.{c} IS NOT DISTINCT FROM s.{c}' for c in SERIES_COLS_SQL.split(', '))})
 """
 
-# Reference statements of the jobs above that restate shared inputs.
+# DuckDB statements of the jobs above that restate shared inputs.
 SALES_TYPED_JOB_SQL = SALES_TYPED_SQL
 WEEK_SPINE_JOB_SQL = WEEK_SPINE_SQL
 MISSING_WEEKS_JOB_SQL = MISSING_WEEKS_SQL

@@ -1,4 +1,4 @@
-"""Every job with a reference statement agrees with it, on the small and the odd tables."""
+"""Every job with a DuckDB statement of its result agrees with it, on the small and the odd tables."""
 
 from __future__ import annotations
 
