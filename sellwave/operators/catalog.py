@@ -105,12 +105,17 @@ def sequence_numbers(df: DataFrame, order: list[str], name: str = "n", partition
     )
 
 
-def numbered_inserts(table: DataFrame, reqs: DataFrame, key: str = "idx") -> DataFrame:
+def largest_key(table: DataFrame, key: str = "idx") -> int:
+    """M, the largest key of ``table`` (0 for an empty table), from one small aggregate."""
+    return table.agg(F.max(key)).first()[0] or 0
+
+
+def numbered_inserts(table: DataFrame, reqs: DataFrame, key: str = "idx", top: int | None = None) -> DataFrame:
     """Insert requests with their new key ``M + n``; any key they carry is ignored."""
+    m = largest_key(table, key) if top is None else top
     inserts = reqs.where(F.col("op") == "insert").drop(key)
     numbered = sequence_numbers(inserts, ["changed_at", "change_id"], "_n")
-    top = table.agg(F.coalesce(F.max(key), F.lit(0)).alias("_m"))
-    return numbered.crossJoin(F.broadcast(top)).withColumn(key, (F.col("_m") + F.col("_n")).cast("long")).drop("_m", "_n")
+    return numbered.withColumn(key, (F.lit(m) + F.col("_n")).cast("long")).drop("_n")
 
 
 def appended_rows(table: DataFrame, changes: DataFrame, key: str = "idx") -> DataFrame:
@@ -145,25 +150,31 @@ def apply_changes(table: DataFrame, changes: DataFrame, key: str = "idx") -> Dat
     insert for new ones).  Updates and deletes naming a key before it exists, or naming no
     key at all, do nothing; a delete is final because new keys are never reused.  So a key
     survives when no delete follows its creation, and takes the values of its last event.
+
+    Keys up to M exist before the batch, so their edits need no check; only edits naming a
+    key above M are matched with the insert that creates it.  The final step is a grouped
+    aggregate, combined map-side, so a key that receives a large share of all requests is
+    never gathered into one task.
     """
     reqs = requests(changes)
-    existing = table.select(
-        F.col(key), F.lit("create").alias("_kind"), _order(0).alias("_ord"), F.struct(*CATALOG_VALUES).alias("_vals")
-    )
-    inserted = numbered_inserts(table, reqs, key).select(
-        F.col(key), F.lit("create").alias("_kind"), _order().alias("_ord"), F.struct(*CATALOG_VALUES).alias("_vals")
-    )
+    top = largest_key(table, key)
+    vals = F.struct(*CATALOG_VALUES).alias("_vals")
+    existing = table.select(F.col(key), F.lit("create").alias("_kind"), _order(0).alias("_ord"), vals)
+    inserted = numbered_inserts(table, reqs, key, top).select(F.col(key), F.lit("create").alias("_kind"), _order().alias("_ord"), vals)
     edits = reqs.where(F.col("op").isin("update", "delete") & F.col(key).isNotNull()).select(
-        F.col(key), F.col("op").alias("_kind"), _order().alias("_ord"), F.struct(*CATALOG_VALUES).alias("_vals")
+        F.col(key), F.col("op").alias("_kind"), _order().alias("_ord"), vals
     )
-    events = existing.unionByName(inserted).unionByName(edits)
-    born = F.min(F.when(F.col("_kind") == "create", F.col("_ord"))).over(Window.partitionBy(key))
-    live = events.withColumn("_born", born).where(F.col("_born").isNotNull() & (F.col("_ord") >= F.col("_born")))
-    final = live.groupBy(key).agg(
+    old_keys = edits.where(F.col(key) <= F.lit(top))
+    born = inserted.select(F.col(key).alias("_bk"), F.col("_ord").alias("_born"))
+    new_keys = edits.where(F.col(key) > F.lit(top))
+    after_birth = new_keys.join(born, new_keys[key] == born["_bk"], "inner").where(F.col("_ord") >= F.col("_born"))
+    events = existing.unionByName(inserted).unionByName(old_keys).unionByName(after_birth.drop("_bk", "_born"))
+    final = events.groupBy(key).agg(
+        F.max(F.when(F.col("_kind") == "create", 1).otherwise(0)).alias("_created"),
         F.max(F.when(F.col("_kind") == "delete", 1).otherwise(0)).alias("_deleted"),
         F.max_by(F.col("_vals"), F.when(F.col("_kind") != "delete", F.col("_ord"))).alias("_vals"),
     )
-    kept = final.where(F.col("_deleted") == 0)
+    kept = final.where((F.col("_created") == 1) & (F.col("_deleted") == 0))
     return kept.select(F.col(key), *[F.col("_vals")[c].alias(c) for c in CATALOG_VALUES])
 
 
