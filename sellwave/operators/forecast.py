@@ -6,13 +6,13 @@ its recent history rows (dividing by the rows present, repeats counting), and th
 weeks ``L+1 .. L+horizon`` all carry it.  The seasonal adjustment scales future weeks by the
 week-of-year profile against the mean profile value of the series' recent rows.
 
-The per-series windows used here hold at most ``lookback + horizon`` weeks of rows, so they
-stay balanced however skewed the sites or countries are.
+Per-series values (level, baseline) are grouped means joined back by series, so repeated
+deliveries of one series are combined map-side rather than gathered into one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sellwave.functions.numbers import ratio_or_zero, round_two_places
@@ -47,18 +47,19 @@ def future_weeks(level: DataFrame, latest: Column, horizon: int = 4, keys: list[
 def leveled_flat_forecast(recent: DataFrame, latest: Column, horizon: int = 4) -> DataFrame:
     """Flat-forecast rows with the series level kept as a working column ``level``.
 
-    The level is a window mean over the series on the recent rows; the future rows are
-    derived from the same window output, so the recent rows are shuffled once by series.
+    The level is a grouped mean (combined map-side) joined back to the recent rows by
+    series; adaptive execution splits the join's partitions if one series was delivered
+    many times over.
     """
-    leveled = recent.withColumn("level", F.avg("qty").over(Window.partitionBy(*SERIES)))
-    recent_rows = leveled.select(*SALES, F.lit(0.0).alias("fcst"), "level")
-    levels = leveled.groupBy(*SERIES).agg(F.first("level").alias("level"))
-    return recent_rows.unionByName(future_weeks(levels, latest, horizon))
+    level = recent_level(recent)
+    recent_rows = attach_by_key(recent, level, SERIES, how="left", name="level", sized=False)
+    return recent_rows.select(*SALES, F.lit(0.0).alias("fcst"), "level").unionByName(future_weeks(level, latest, horizon))
 
 
 def flat_forecast(recent: DataFrame, latest: Column, horizon: int = 4) -> DataFrame:
     """Recent rows with fcst 0, then ``horizon`` future weeks carrying each series' level."""
-    return leveled_flat_forecast(recent, latest, horizon).select(*FLAT_COLUMNS)
+    future = future_weeks(recent_level(recent), latest, horizon)
+    return recent.select(*SALES, F.lit(0.0).alias("fcst")).unionByName(future.select(*FLAT_COLUMNS))
 
 
 def forecast_weeks_of_year(latest: Column, lookback: int = 4, horizon: int = 4) -> Column:
@@ -91,9 +92,14 @@ def attach_profile(flat: DataFrame, profile: DataFrame, rounded: bool = True) ->
 
 
 def seasonal_baseline(attached: DataFrame, latest: Column) -> DataFrame:
-    """Add ``baseline``: the mean non-NULL seasonality over the series' recent rows."""
-    recent_value = F.when(F.col("yearweek") <= latest, F.col("seasonality"))
-    return attached.withColumn("baseline", F.avg(recent_value).over(Window.partitionBy(*SERIES)))
+    """Add ``baseline``: the mean non-NULL seasonality over the series' recent rows.
+
+    A grouped mean over the recent rows (combined map-side), joined back to every row of
+    the series, future rows included.
+    """
+    recent = attached.where(F.col("yearweek") <= latest)
+    baseline = recent.groupBy(*SERIES).agg(F.avg("seasonality").alias("baseline"))
+    return attach_by_key(attached, baseline, SERIES, how="left", name="baseline", sized=False)
 
 
 def season_adjusted(baselined: DataFrame, latest: Column) -> Column:

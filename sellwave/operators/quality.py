@@ -27,15 +27,20 @@ def duplicate_rows(raw: DataFrame, columns: list[str] = RAW_SALES) -> DataFrame:
 def restated_weeks(sales: DataFrame, keys: list[str] = SERIES) -> DataFrame:
     """Series-weeks holding two or more distinct quantities, with first and last values.
 
-    Ties on the earliest (latest) arrival take the smallest (largest) quantity, which is
-    what ordering by ``(received_at, qty)`` gives for both ends.
+    Rows are first combined per distinct quantity (count, earliest and latest arrival),
+    then per series-week; both steps are fixed-size aggregates combined map-side, so even
+    a series-week delivered very many times holds no growing buffer.  Ties on the earliest
+    (latest) arrival take the smallest (largest) quantity, which is what ordering by
+    ``(arrival, qty)`` gives for both ends.
     """
-    arrival = F.struct(F.col("received_at"), F.col("qty"))
-    agg = sales.groupBy(*keys, "yearweek").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.size(F.collect_set("qty")).cast("long").alias("distinct_qty"),
-        F.min_by("qty", arrival).alias("first_qty"),
-        F.max_by("qty", arrival).alias("last_qty"),
+    per_qty = sales.groupBy(*keys, "yearweek", "qty").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("received_at").alias("_t0"), F.max("received_at").alias("_t1")
+    )
+    agg = per_qty.groupBy(*keys, "yearweek").agg(
+        F.sum("_n").alias("rows"),
+        F.count(F.lit(1)).alias("distinct_qty"),
+        F.min_by("qty", F.struct(F.col("_t0"), F.col("qty"))).alias("first_qty"),
+        F.max_by("qty", F.struct(F.col("_t1"), F.col("qty"))).alias("last_qty"),
     )
     return agg.where(F.col("distinct_qty") >= 2)
 

@@ -48,12 +48,11 @@ def week_spine(span: DataFrame, keys: list[str] = SERIES) -> DataFrame:
 def _gap_ordinals(sales: DataFrame, keys: list[str]) -> DataFrame:
     """Per series, the week ordinals inside its span that have no row.
 
-    Rows are ordered by week within their series; each row's successor is the next row,
-    so the weeks strictly between a row and its successor are the gaps.  Repeated rows of a
-    week have themselves as successor and add nothing, so every gap is produced once.  This
-    is one shuffle by series and a sort, with no per-series arrays in an aggregate.
+    The rows are first reduced to distinct (series, week) pairs, combined map-side, so a
+    series is at most one row per history week however many copies were delivered.  Each
+    week's successor within its series then bounds a gap: the weeks strictly between them.
     """
-    weeks = sales.select(*keys, week_ordinal("yearweek").alias("_ord"))
+    weeks = sales.select(*keys, "yearweek").distinct().select(*keys, week_ordinal("yearweek").alias("_ord"))
     following = F.lead("_ord").over(Window.partitionBy(*keys).orderBy("_ord"))
     pairs = weeks.select(*keys, "_ord", following.alias("_next")).where(F.col("_next") > F.col("_ord") + 1)
     return pairs.select(*keys, F.explode(F.sequence(F.col("_ord") + 1, F.col("_next") - 1)).alias("_ord"))
@@ -68,26 +67,12 @@ def fill_missing_weeks(sales: DataFrame, keys: list[str] = SERIES) -> DataFrame:
     """All input rows unchanged plus a ``qty = 0`` row for each missing week.
 
     Only gaps inside a series' own span are filled; week 53 is filled where the year has
-    one.  The rows are ordered by week within their series (one shuffle by series, which
-    is balanced because a series is bounded by the history length); each row is emitted
-    together with the zero rows for the weeks between it and the next row of its series.
-    Repeated rows of a week have a successor in the same week and emit only themselves.
+    one.  The input rows pass through without a shuffle; the zero rows come from the
+    distinct weeks of each series (see ``_gap_ordinals``), so neither a hot site nor a
+    heavily repeated row concentrates work in one task.  There is no join with the sales.
     """
-    ordered = sales.select(*SALES, week_ordinal("yearweek").alias("_ord"))
-    following = F.lead("_ord").over(Window.partitionBy(*keys).orderBy("_ord"))
-    paired = ordered.select("*", following.alias("_next"))
-    gap_weeks = F.when(
-        F.col("_next") > F.col("_ord") + 1, F.sequence(F.col("_ord") + 1, F.col("_next") - 1)
-    ).otherwise(F.array().cast("array<int>"))
-
-    def filler(o: Column) -> Column:
-        return F.struct(yearweek_from_ordinal(o).alias("yearweek"), F.lit(0.0).alias("qty"))
-
-    own = F.struct(F.col("yearweek").alias("yearweek"), F.col("qty").alias("qty"))
-    rows = F.concat(F.array(own), F.transform(gap_weeks, filler))
-    exploded = paired.select(*keys, F.explode(rows).alias("_r"))
-    yw = F.col("_r.yearweek")
-    return exploded.select(*keys, *_calendar(yw), F.col("_r.qty").alias("qty"))
+    fillers = _gap_ordinals(sales, keys).select(*keys, *_calendar(yearweek_from_ordinal("_ord")), F.lit(0.0).alias("qty"))
+    return sales.select(*SALES).unionByName(fillers.select(*SALES))
 
 
 def drop_week_53(filled: DataFrame) -> DataFrame:
