@@ -30,3 +30,16 @@ def test_scan_reads_only_needed_columns(spark, small_dir):
 def test_segment_stats_combine_before_shuffle(spark, small_dir):
     plan = _plan(seasonality.segment_stats(spark, small_dir))
     assert "partial_" in plan
+
+
+def test_index_broadcasts_statistics_and_keeps_rows_in_place(spark, small_dir):
+    plan = _plan(seasonality.seasonality_index(spark, small_dir))
+    head = plan.split("\n\n")[0]
+    assert "BroadcastHashJoin" in head and "SortMergeJoin" not in head
+    exchanges = [line for line in plan.splitlines() if "hashpartitioning(" in line]
+    assert all("productSeg3" in line for line in exchanges), exchanges
+
+
+def test_fill_has_no_join(spark, small_dir):
+    head = _plan(history.fill_missing_weeks(spark, small_dir)).split("\n\n")[0]
+    assert "Join" not in head

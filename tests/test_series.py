@@ -75,3 +75,12 @@ def test_stale_series(spark):
     latest = F.lit(201551)
     stale = S.stale_series(df, S.recent_weeks(S.history(df), latest), latest).collect()
     assert [(r["productSeg3"], r["last_yearweek"], r["weeks_silent"]) for r in stale] == [("I2", 201540, 11)]
+
+
+def test_heavily_repeated_series_fills_once(spark):
+    rows = [("I1", 202001, 1)] * 500 + [("I1", 202005, 2)] * 300 + [("I2", 202003, 4)]
+    df = sales(spark, rows)
+    filled = S.fill_missing_weeks(df)
+    got = sorted((r["productSeg3"], r["yearweek"]) for r in filled.where(F.col("qty") == 0).collect())
+    assert got == [("I1", 202002), ("I1", 202003), ("I1", 202004)]
+    assert filled.count() == len(rows) + 3
