@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,12 +20,18 @@ from sellwave.sources.tables import publish_parquet
 REFRESH_CUTOFF = "2024-01-01 00:00:00"
 
 
+def _utc_micros(stamp: str) -> int:
+    """Microseconds since the epoch of ``stamp`` read as a UTC wall-clock time."""
+    moment = dt.datetime.fromisoformat(stamp).replace(tzinfo=dt.timezone.utc)
+    return int(moment.timestamp()) * 1_000_000 + moment.microsecond
+
+
 def refresh_report_after(spark: SparkSession, data_dir: str, cutoff: str = REFRESH_CUTOFF) -> DataFrame:
     """Build the report from rows received by ``cutoff``, store it, then merge in the later
     rows by rebuilding only the segments they touch; the refreshed report is published."""
     root = work_dir(spark, "report-refresh")
     sales = lineage_sales(spark, data_dir)
-    received = F.col("received_at") <= F.to_utc_timestamp(F.lit(cutoff).cast("timestamp"), spark.conf.get("spark.sql.session.timeZone"))
+    received = F.unix_micros("received_at") <= F.lit(_utc_micros(cutoff))
     old = sales.where(received).select(*SALES)
     new = sales.where(~received).select(*SALES)
     stored = publish_parquet(seasonality_report(history(old)), f"{root}/v1")
