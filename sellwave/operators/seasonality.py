@@ -79,3 +79,10 @@ def anomaly_weeks(indexed: DataFrame, threshold: float = 3.0) -> DataFrame:
     """Index rows more than ``threshold`` population deviations away from the segment mean."""
     flagged = indexed.where((F.col("stdev") > 0) & (F.abs(F.col("qty") - F.col("qty_mean")) > threshold * F.col("stdev")))
     return flagged.select(*SALES, "qty_mean", "stdev", ((F.col("qty") - F.col("qty_mean")) / F.col("stdev")).alias("z"))
+
+
+def segment_year_week_index(hist: DataFrame, stats: DataFrame, keys: list[str] = SEGMENT) -> DataFrame:
+    """Per segment, year and week: mean qty of that week in that year over the segment mean."""
+    weekly = hist.groupBy(*keys, "year", "week").agg(F.avg("qty").alias("week_mean"))
+    joined = attach_by_key(weekly, stats.select(*keys, "qty_mean"), keys, how="inner", name="segment-mean")
+    return joined.select(*keys, "year", "week", "week_mean", ratio_or_zero("week_mean", "qty_mean").alias("week_index"))

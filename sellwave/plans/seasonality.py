@@ -126,3 +126,21 @@ JOIN (SELECT {SEGMENT_COLS_SQL}, avg(qty) AS qty_mean FROM h GROUP BY ALL) s
   ON w.regionSeg1 IS NOT DISTINCT FROM s.regionSeg1 AND w.productSeg2 IS NOT DISTINCT FROM s.productSeg2
  AND w.regionSeg3 IS NOT DISTINCT FROM s.regionSeg3
 """
+
+
+def seasonality_by_year_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per segment, the seasonality index of each week of each year: the week's mean
+    quantity in that year over the segment's overall mean (0.0 when that mean is 0)."""
+    hist = history(staged_sales(spark, data_dir))
+    return Z.segment_year_week_index(hist, Z.segment_stats(hist))
+
+
+SEASONALITY_BY_YEAR_WEEK_SQL = f"""
+WITH h AS ({HISTORY_SQL})
+SELECT w.{SEGMENT_COLS_SQL.replace(', ', ', w.')}, w.year, w.week, w.week_mean,
+       CASE WHEN s.qty_mean = 0 THEN 0.0 ELSE w.week_mean / s.qty_mean END AS week_index
+FROM (SELECT {SEGMENT_COLS_SQL}, year, week, avg(qty) AS week_mean FROM h GROUP BY ALL) w
+JOIN (SELECT {SEGMENT_COLS_SQL}, avg(qty) AS qty_mean FROM h GROUP BY ALL) s
+  ON w.regionSeg1 IS NOT DISTINCT FROM s.regionSeg1 AND w.productSeg2 IS NOT DISTINCT FROM s.productSeg2
+ AND w.regionSeg3 IS NOT DISTINCT FROM s.regionSeg3
+"""

@@ -36,6 +36,7 @@ CASES = [
     (seasonality.profile_slice, seasonality.PROFILE_SLICE_SQL),
     (seasonality.profile_slice_export, seasonality.PROFILE_SLICE_EXPORT_SQL),
     (seasonality.segment_week_index, seasonality.SEGMENT_WEEK_INDEX_SQL),
+    (seasonality.seasonality_by_year_week, seasonality.SEASONALITY_BY_YEAR_WEEK_SQL),
     (forecast.recent_level, forecast.RECENT_LEVEL_SQL),
     (forecast.future_weeks, forecast.FUTURE_WEEKS_SQL),
     (forecast.flat_forecast, forecast.FLAT_FORECAST_SQL),
