@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sellwave.functions.weeks import week_ordinal, yearweek_from_ordinal, yearweek_week
-from sellwave.schema import SERIES
+from sellwave.schema import SEGMENT, SERIES
 
 
 def weekly_counts(sales: DataFrame, keys: list[str] = SERIES) -> DataFrame:
@@ -124,3 +124,14 @@ def smoothed_level(hist: DataFrame, alpha: float = 0.3, keys: list[str] = SERIES
         lambda acc, x: F.when(acc.isNull(), x["q"]).otherwise(F.lit(alpha) * x["q"] + F.lit(1.0 - alpha) * acc),
     )
     return arrays.select(*keys, fold.alias("level"))
+
+
+def accuracy_by_segment(rows: DataFrame, keys: list[str] = SEGMENT) -> DataFrame:
+    """Per segment, origin and step: series count, absolute error, actuals and WAPE."""
+    agg = rows.groupBy(*keys, "origin_yearweek", "step").agg(
+        F.count(F.lit(1)).alias("series_count"),
+        F.sum("abs_error").alias("abs_error_sum"),
+        F.sum("actual").alias("actual_sum"),
+    )
+    wape = F.when(F.col("actual_sum") != 0, F.col("abs_error_sum") / F.col("actual_sum"))
+    return agg.select(*keys, "origin_yearweek", "step", "series_count", "abs_error_sum", "actual_sum", wape.alias("wape"))

@@ -86,3 +86,12 @@ def segment_year_week_index(hist: DataFrame, stats: DataFrame, keys: list[str] =
     weekly = hist.groupBy(*keys, "year", "week").agg(F.avg("qty").alias("week_mean"))
     joined = attach_by_key(weekly, stats.select(*keys, "qty_mean"), keys, how="inner", name="segment-mean")
     return joined.select(*keys, "year", "week", "week_mean", ratio_or_zero("week_mean", "qty_mean").alias("week_index"))
+
+
+def profile_coverage(hist: DataFrame, keys: list[str] = PROFILE) -> DataFrame:
+    """Per profile key: weeks of the year with history, years they come from, and rows."""
+    return hist.groupBy(*keys).agg(
+        F.countDistinct("week").cast("int").alias("weeks_with_history"),
+        F.countDistinct("year").cast("int").alias("years"),
+        F.count(F.lit(1)).alias("rows"),
+    )

@@ -115,6 +115,14 @@ def rolling_origin_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.accuracy_by_origin(B.backtest_rows(B.weekly_counts(sales), origins, HORIZON, LOOKBACK))
 
 
+def forecast_accuracy_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rolling-origin backtest summarized per segment, origin and step."""
+    sales = staged_sales(spark, data_dir)
+    last = week_ordinal(S.latest_week_value(sales))
+    origins = F.sequence(last - 15, last - 4)
+    return B.accuracy_by_segment(B.backtest_rows(B.weekly_counts(sales), origins, HORIZON, LOOKBACK))
+
+
 def exponential_smoothing_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Simple exponential smoothing (alpha 0.3) of weekly totals, four weeks ahead."""
     f = ForecastInputs(spark, data_dir)
@@ -219,6 +227,14 @@ FROM ({_cut_backtest_sql(f"SELECT {_ORIGIN_BACK} AS origin FROM ({LATEST_WEEK_SQ
 GROUP BY ALL
 """
 
+FORECAST_ACCURACY_BY_SEGMENT_SQL = f"""
+SELECT {SEGMENT_COLS_SQL}, origin AS origin_yearweek, CAST(step AS INTEGER) AS step, count(*) AS series_count,
+       sum(abs_error) AS abs_error_sum, sum(actual) AS actual_sum,
+       CASE WHEN sum(actual) = 0 THEN NULL ELSE sum(abs_error) / sum(actual) END AS wape
+FROM ({_cut_backtest_sql(f"SELECT {_ORIGIN_BACK} AS origin FROM ({LATEST_WEEK_SQL}), (SELECT unnest(range(4, 16)) AS k)")})
+GROUP BY ALL
+"""
+
 EXPONENTIAL_SMOOTHING_FORECAST_SQL = f"""
 WITH RECURSIVE weekly AS (
   SELECT *, row_number() OVER (PARTITION BY {SERIES_COLS_SQL} ORDER BY yearweek) AS t

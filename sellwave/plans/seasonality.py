@@ -144,3 +144,15 @@ JOIN (SELECT {SEGMENT_COLS_SQL}, avg(qty) AS qty_mean FROM h GROUP BY ALL) s
   ON w.regionSeg1 IS NOT DISTINCT FROM s.regionSeg1 AND w.productSeg2 IS NOT DISTINCT FROM s.productSeg2
  AND w.regionSeg3 IS NOT DISTINCT FROM s.regionSeg3
 """
+
+
+def profile_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per profile key: how many weeks of the year have history, from how many years."""
+    return Z.profile_coverage(history_rows(spark, data_dir))
+
+
+PROFILE_COVERAGE_SQL = f"""
+SELECT {PROFILE_COLS_SQL}, CAST(count(DISTINCT week) AS INTEGER) AS weeks_with_history,
+       CAST(count(DISTINCT year) AS INTEGER) AS years, count(*) AS rows
+FROM ({HISTORY_SQL}) GROUP BY ALL
+"""

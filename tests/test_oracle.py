@@ -37,6 +37,8 @@ CASES = [
     (seasonality.profile_slice_export, seasonality.PROFILE_SLICE_EXPORT_SQL),
     (seasonality.segment_week_index, seasonality.SEGMENT_WEEK_INDEX_SQL),
     (seasonality.seasonality_by_year_week, seasonality.SEASONALITY_BY_YEAR_WEEK_SQL),
+    (seasonality.profile_coverage, seasonality.PROFILE_COVERAGE_SQL),
+    (forecast.forecast_accuracy_by_segment, forecast.FORECAST_ACCURACY_BY_SEGMENT_SQL),
     (forecast.recent_level, forecast.RECENT_LEVEL_SQL),
     (forecast.future_weeks, forecast.FUTURE_WEEKS_SQL),
     (forecast.flat_forecast, forecast.FLAT_FORECAST_SQL),
@@ -75,7 +77,11 @@ def test_small_tables(spark, small_dir, job, sql):
     assert_same(job(spark, small_dir), duck(small_dir), sql)
 
 
-ODD = [c for c in CASES if c[0].__name__ not in {"incremental_seasonality_refresh", "rolling_origin_backtest"}]
+ODD = [
+    c
+    for c in CASES
+    if c[0].__name__ not in {"incremental_seasonality_refresh", "rolling_origin_backtest", "forecast_accuracy_by_segment"}
+]
 
 
 @pytest.mark.parametrize("job,sql", ODD, ids=[c[0].__name__ for c in ODD])
