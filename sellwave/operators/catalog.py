@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sellwave.schema import CATALOG_COLUMNS, CATALOG_VALUES
+from sellwave.session import materialize
 
 # Suffix added to each column name when a row is rendered as a map of text values.
 MAP_KEY_SUFFIX = "2"
@@ -89,10 +90,17 @@ def sequence_numbers(df: DataFrame, order: list[str], name: str = "n", partition
     Rows are range-partitioned and sorted within partitions; each row's number is its
     position in its partition plus the row count of all earlier partitions.  Only the
     per-partition counts (one row per partition) are combined in one place.
+
+    The partitioned rows are written once, with their places, and both the counts and the
+    numbers come from that copy: range bounds come from a sample, so partitioning the rows
+    a second time could give other bounds and offsets that no longer fit.
     """
     n_parts = partitions or df.sparkSession.sparkContext.defaultParallelism
     ranged = df.repartitionByRange(n_parts, *order).sortWithinPartitions(*order)
-    tagged = ranged.withColumn("_pid", F.spark_partition_id()).withColumn("_mid", F.monotonically_increasing_id())
+    tagged = materialize(
+        ranged.withColumn("_pid", F.spark_partition_id()).withColumn("_mid", F.monotonically_increasing_id()),
+        "numbering",
+    )
     counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_cnt"), F.min("_mid").alias("_first"))
     offsets = counts.select(
         "_pid",
@@ -160,7 +168,7 @@ def apply_changes(table: DataFrame, changes: DataFrame, key: str = "idx") -> Dat
     top = largest_key(table, key)
     vals = F.struct(*CATALOG_VALUES).alias("_vals")
     existing = table.select(F.col(key), F.lit("create").alias("_kind"), _order(0).alias("_ord"), vals)
-    inserted = numbered_inserts(table, reqs, key, top).select(F.col(key), F.lit("create").alias("_kind"), _order().alias("_ord"), vals)
+    inserted = materialize(numbered_inserts(table, reqs, key, top), "numbered-inserts").select(F.col(key), F.lit("create").alias("_kind"), _order().alias("_ord"), vals)
     edits = reqs.where(F.col("op").isin("update", "delete") & F.col(key).isNotNull()).select(
         F.col(key), F.col("op").alias("_kind"), _order().alias("_ord"), vals
     )
