@@ -23,15 +23,15 @@ def binary_column(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return values[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def pieces(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[pa.RecordBatch]:
-    """Cut record batches so that each holds about ``PIECE_BYTES`` of the named text column at most."""
+def pieces(batches: Iterator[pa.RecordBatch], text: str, limit: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut record batches so that each holds about ``limit`` bytes of the named text column at most."""
     for batch in batches:
         if not batch.num_rows:
             continue
         _, offsets = binary_column(batch.column(text))
         start = 0
         while start < batch.num_rows:
-            end = max(start + 1, int(np.searchsorted(offsets, offsets[start] + PIECE_BYTES, "right")) - 1)
+            end = max(start + 1, int(np.searchsorted(offsets, offsets[start] + limit, "right")) - 1)
             yield batch.slice(start, end - start)
             start = end
 

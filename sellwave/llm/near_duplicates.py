@@ -165,7 +165,10 @@ def near_duplicate_classes(
     """
     signed = materialize(signatures(docs, doc_id, text, width), "signatures")
     linkable = signed.where(F.col("n_shingles") > 0).where(F.col("id").isNotNull())
-    classes = linkable.groupBy("set_digest").agg(F.min(F.struct("id", "signature", "prefixes")).alias("first"))
+    # Written, so that the join back at the end shuffles on its own and may split a set with very many copies.
+    classes = materialize(
+        linkable.groupBy("set_digest").agg(F.min(F.struct("id", "signature", "prefixes")).alias("first")), "set-classes"
+    )
     candidates = materialize(forest_candidates(classes.select("first.*"), percent / 100), "candidates")
     nodes = candidates.select(F.explode(F.array("low", "high")).alias("id")).distinct()
     sets = materialize(

@@ -58,7 +58,7 @@ def _class_counts(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros((2, len(every)), dtype=np.int32)
-        for batch in pieces(batches, "text"):
+        for batch in pieces(batches, "text", 1 << 19):  # every n-gram is kept here, which takes much memory
             texts, buckets = present_features(*binary_column(batch.column("text")), every)
             toxic = batch.column("toxic").to_numpy()[texts]
             for label in (0, 1):
