@@ -86,7 +86,7 @@ def held_out(doc_id: str) -> Column:
 
 def document_toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """A model trained on the labelled documents that are not held out."""
-    return train_toxicity(docs.select("doc_id", "text").join(labels.select("doc_id", "toxic").where(~held_out("doc_id")), "doc_id"))
+    return train_toxicity(docs, labels.where(~held_out("doc_id")))
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:

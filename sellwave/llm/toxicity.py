@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sellwave.llm.arrow import binary_column, list_column, pieces
+from sellwave.session import materialize
 
 #: Lengths of the n-grams, and bits of their hashes.
 LENGTHS, BUCKET_BITS = (3, 4, 5, 6), 20
@@ -97,25 +98,26 @@ def _logistic(features: np.ndarray, labels: np.ndarray, penalty: float, steps: i
 
 
 def train_toxicity(
-    labelled: DataFrame, text: str = "text", toxic: str = "toxic", key: str = "doc_id",
+    docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", toxic: str = "toxic",
     rows_per_class: int = 4000, features: int = 2048, penalty: float = 1e-3,
 ) -> ToxicityModel:
-    """Fit a model on labelled texts.
+    """Fit a model on the texts of ``docs`` that ``labels`` marks.
 
-    At most ``rows_per_class`` texts of each class are used, those with the smallest hashes of
-    their keys; these two bounds keep the fit small at any scale.  Rows without a label of 0 or 1
-    are left out; a null text is empty.  Without texts of both classes the model scores every text 0.
+    At most ``rows_per_class`` labels of each class are used, those with the smallest hashes of
+    their keys; these two bounds keep the fit small at any scale.  Labels other than 0 and 1 and labels
+    without a text are left out; a null text is empty.  Without texts of both classes the model scores every text 0.
     """
-    rows = labelled.where(F.col(toxic).isin(0, 1)).select(
-        F.col(text).cast("binary").alias("text"), F.col(toxic).cast("int").alias("toxic"), F.xxhash64(key).alias("draw")
+    drawn = labels.select(F.col(key).alias("key"), F.col(toxic).cast("int").alias("toxic"), F.xxhash64(key).alias("draw"))
+    one, two = (drawn.where(F.col("toxic") == label).orderBy("draw", "key").limit(rows_per_class) for label in (0, 1))
+    texts = docs.select(F.col(key).alias("key"), F.col(text).cast("binary").alias("text"))
+    # The drawn labels have a bounded number, so they can be broadcast, and their texts fill a few partitions.
+    sample = materialize(
+        texts.join(F.broadcast(one.unionByName(two).select("key", "toxic")), "key")
+        .select("text", "toxic").repartition(max(1, rows_per_class // 500)),
+        "labelled-texts",
     )
-    limits = [
-        rows.where(F.col("toxic") == label).select("draw").orderBy("draw").limit(rows_per_class).agg(F.max("draw")).first()[0]
-        for label in (0, 1)
-    ]
-    if None in limits:
+    if sample.select("toxic").distinct().count() < 2:
         return ToxicityModel(np.zeros(1 << BUCKET_BITS, np.float32), -50.0)
-    sample = rows.where(F.col("draw") <= F.when(F.col("toxic") == 0, limits[0]).otherwise(limits[1])).select("text", "toxic")
     other, bad = _class_counts(sample)
     totals = np.array([other.max(), bad.max()]) + 1
     ratio = np.log(((bad + 0.5) / (bad.sum() + 1)) / ((other + 0.5) / (other.sum() + 1)))
