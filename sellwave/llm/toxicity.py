@@ -80,26 +80,23 @@ def _class_counts(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return counts[0], counts[1]
 
 
-def _logistic(features: np.ndarray, labels: np.ndarray, penalty: float, steps: int = 250) -> np.ndarray:
-    """Weights and, last, the intercept of L2-penalised logistic regression, by accelerated descent."""
+def _logistic(features: np.ndarray, labels: np.ndarray, penalty: float, steps: int = 10) -> np.ndarray:
+    """Weights and, last, the intercept of L2-penalised logistic regression, by Newton's method."""
     features = np.hstack([features, np.ones((len(features), 1), np.float32)])
-    vector = np.random.default_rng(3).random(features.shape[1]).astype(np.float32)
-    for _ in range(12):
-        vector = features.T @ (features @ (vector / np.linalg.norm(vector)))
-    rate = 1 / (0.25 * np.linalg.norm(vector) / len(labels) * 1.1 + penalty)
-    weights = ahead = np.zeros(features.shape[1])
-    for step in range(steps):
-        error = 1 / (1 + np.exp(-(features @ ahead.astype(np.float32)))) - labels
-        slope = features.T @ error.astype(np.float32) / len(labels)
-        slope[:-1] += penalty * ahead[:-1]
-        after = ahead - rate * slope
-        ahead, weights = after + step / (step + 3) * (after - weights), after
+    ridge = np.full(features.shape[1], penalty)
+    ridge[-1] = 1e-6
+    weights = np.zeros(features.shape[1])
+    for _ in range(steps):
+        chance = 1 / (1 + np.exp(-np.clip(features @ weights.astype(np.float32), -30, 30)))
+        slope = features.T @ (chance - labels).astype(np.float32) + ridge * weights
+        bend = features.T @ (features * np.maximum(chance * (1 - chance), 1e-5).astype(np.float32)[:, None])
+        weights = weights - np.linalg.solve(bend.astype(float) + np.diag(ridge), slope)
     return weights
 
 
 def train_toxicity(
     docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", toxic: str = "toxic",
-    rows_per_class: int = 4000, features: int = 2048, penalty: float = 1e-3,
+    rows_per_class: int = 4000, features: int = 2048, penalty: float = 1.0,
 ) -> ToxicityModel:
     """Fit a model on the texts of ``docs`` that ``labels`` marks.
 
