@@ -81,22 +81,24 @@ def _class_counts(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _logistic(features: np.ndarray, labels: np.ndarray, penalty: float, steps: int = 10) -> np.ndarray:
-    """Weights and, last, the intercept of L2-penalised logistic regression, by Newton's method."""
-    features = np.hstack([features, np.ones((len(features), 1), np.float32)])
+    """Weights of L2-penalised logistic regression by Newton's method; the last column is the intercept's."""
     ridge = np.full(features.shape[1], penalty)
     ridge[-1] = 1e-6
     weights = np.zeros(features.shape[1])
     for _ in range(steps):
         chance = 1 / (1 + np.exp(-np.clip(features @ weights.astype(np.float32), -30, 30)))
         slope = features.T @ (chance - labels).astype(np.float32) + ridge * weights
-        bend = features.T @ (features * np.maximum(chance * (1 - chance), 1e-5).astype(np.float32)[:, None])
-        weights = weights - np.linalg.solve(bend.astype(float) + np.diag(ridge), slope)
+        bend, spread = np.diag(ridge), np.maximum(chance * (1 - chance), 1e-5).astype(np.float32)
+        for start in range(0, len(features), 500):  # a few rows at a time, to hold no second copy of them
+            rows = features[start : start + 500]
+            bend += rows.T @ (rows * spread[start : start + 500, None])
+        weights = weights - np.linalg.solve(bend, slope)
     return weights
 
 
 def train_toxicity(
     docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", toxic: str = "toxic",
-    rows_per_class: int = 4000, features: int = 2048, penalty: float = 1.0,
+    rows_per_class: int = 3000, features: int = 2048, penalty: float = 1.0,
 ) -> ToxicityModel:
     """Fit a model on the texts of ``docs`` that ``labels`` marks.
 
@@ -133,7 +135,8 @@ def train_toxicity(
 
     table = sample.mapInArrow(extract, "toxic int, places array<int>").toArrow()
     places = table.column("places").combine_chunks()
-    matrix = np.zeros((len(table), len(chosen)), dtype=np.float32)
+    matrix = np.zeros((len(table), len(chosen) + 1), dtype=np.float32)
+    matrix[:, -1] = 1
     rows, columns = np.repeat(np.arange(len(table)), places.value_lengths().to_numpy()), places.flatten().to_numpy()
     matrix[rows, columns] = ratio[chosen[columns]]
     fitted = _logistic(matrix, table.column("toxic").to_numpy().astype(float), penalty)
