@@ -9,15 +9,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sellwave.operators.joins import attach_by_key
 from sellwave.schema import SEGMENT, SERIES
 
-# Relative standard deviation of the distinct-series sketch (bounds the error near 1%).
-DISTINCT_RSD = 0.01
+# Relative standard deviation of the distinct-series sketch; four of them stay within an error of 2%.
+DISTINCT_RSD = 0.005
 # Rank accuracy of the quantile sketch: rank error at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 1000
-# Rows sampled per segment-week; smaller groups are summed exactly.
-SAMPLE_ROWS_PER_GROUP = 20_000
+# Share of the rows that the sampled totals look at.  It keeps totals of 1,000 rows within 5%;
+# where all groups are larger, a lower rate does as well.
+SAMPLE_RATE = 0.95
 
 
 def series_identity(keys: list[str] = SERIES) -> Column:
@@ -37,19 +37,13 @@ def approx_quantiles(hist: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> Data
     return hist.groupBy(*SEGMENT).agg(q.alias("_q")).select(*SEGMENT, F.col("_q")[0].alias("q50"), F.col("_q")[1].alias("q90"))
 
 
-def approx_segment_week_totals(sales: DataFrame, rows_per_group: int = SAMPLE_ROWS_PER_GROUP, seed: int = 17) -> DataFrame:
-    """Estimated weekly totals per segment from a stratified random sample of rows.
+def approx_segment_week_totals(sales: DataFrame, rate: float = SAMPLE_RATE, seed: int = 17) -> DataFrame:
+    """Estimated weekly totals per segment from a random sample of rows, in one pass.
 
-    Group sizes are counted first (a small aggregate); each group is then sampled at
-    ``rows_per_group / size`` (all rows of small groups), and its total is estimated as
-    size times the sampled mean.  Every group with rows appears.
+    Every row is sampled at the same rate; a group's total is its number of rows times the
+    mean of its sampled ones.  Every group with rows appears, with 0 if none was sampled.
     """
-    keys = SEGMENT + ["yearweek"]
-    sizes = sales.groupBy(*keys).agg(F.count(F.lit(1)).alias("_size"))
-    rated = attach_by_key(sales, sizes, keys, how="inner", name="segment-week-sizes")
-    rate = F.least(F.lit(1.0), F.lit(float(rows_per_group)) / F.col("_size"))
-    sampled = rated.where(F.rand(seed) < rate)
-    est = sampled.groupBy(*keys).agg((F.first("_size") * F.avg("qty")).alias("qty_sum_est"))
-    return attach_by_key(sizes.select(*keys), est, keys, how="left", name="sampled-totals", sized=False).select(
-        *keys, F.coalesce(F.col("qty_sum_est"), F.lit(0.0)).alias("qty_sum_est")
+    drawn = sales.select(*SEGMENT, "yearweek", F.when(F.rand(seed) < rate, F.col("qty")).alias("_qty"))
+    return drawn.groupBy(*SEGMENT, "yearweek").agg(
+        (F.count(F.lit(1)) * F.coalesce(F.avg("_qty"), F.lit(0.0))).alias("qty_sum_est")
     )

@@ -64,11 +64,20 @@ def lookup_by_key(table: DataFrame, keys: DataFrame, key: str = "idx") -> DataFr
     return table.join(wanted, key, "left_semi")
 
 
+def _as_text(table: DataFrame, column: str) -> Column:
+    """The value as text; a fractional number never in exponent form."""
+    text = F.col(column).cast("string")
+    if table.schema[column].dataType.typeName() not in ("double", "float"):
+        return text
+    plain = F.regexp_replace(text.try_cast("decimal(38,18)").cast("string"), r"(\.[0-9]+?)0+$", "$1")
+    return F.when(text.contains("E"), F.coalesce(plain, text)).otherwise(text)
+
+
 def row_as_map(table: DataFrame, key: str = "idx", suffix: str = MAP_KEY_SUFFIX) -> DataFrame:
     """Each row as ``fields``: a map from column name plus ``suffix`` to the value as text."""
     entries = []
     for c in table.columns:
-        entries += [F.lit(c + suffix), F.col(c).cast("string")]
+        entries += [F.lit(c + suffix), _as_text(table, c)]
     return table.select(F.col(key), F.create_map(*entries).alias("fields"))
 
 

@@ -1,12 +1,10 @@
-"""Key joins with NULL-matching keys and a size-checked broadcast.
+"""Key joins with NULL-matching keys against lookup tables of unknown size.
 
 Lookup tables such as segment statistics are aggregates whose size depends on the number
 of distinct keys, not on the number of rows.  :func:`attach_by_key` first writes such a
-table to the shared work folder (one computation, lineage cut), counts its rows, and
-broadcasts it only when the count is under a limit; beyond it the join stays a shuffled
-sort-merge join, where adaptive execution splits skewed partitions.  The large side is
-then never shuffled for a small lookup, so a key holding a third of all rows costs nothing
-extra.
+table to the shared work folder (one computation, lineage cut).  The planner then knows its
+size in bytes and broadcasts it if that is small; otherwise the join is a shuffled
+sort-merge join, where adaptive execution splits skewed partitions.
 """
 
 from __future__ import annotations
@@ -16,9 +14,6 @@ from pyspark.sql import functions as F
 
 from sellwave.session import materialize
 
-# Largest lookup table, in rows, that is broadcast to every task.
-MAX_BROADCAST_ROWS = 500_000
-
 
 def null_safe_condition(left: DataFrame, right: DataFrame, pairs: list[tuple[str, str]]) -> Column:
     cond = None
@@ -28,24 +23,17 @@ def null_safe_condition(left: DataFrame, right: DataFrame, pairs: list[tuple[str
     return cond
 
 
-def sized_lookup(table: DataFrame, name: str, max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Materialize a lookup table and mark it for broadcast when its row count allows."""
-    saved = materialize(table, name)
-    return F.broadcast(saved) if saved.count() <= max_broadcast_rows else saved
-
-
 def attach_by_key(
     rows: DataFrame,
     table: DataFrame,
     keys: list[str],
     how: str = "left",
     name: str = "lookup",
-    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
     sized: bool = True,
 ) -> DataFrame:
     """Join ``table``'s non-key columns onto ``rows`` by ``keys``, NULL matching NULL."""
     renamed = table.select(*[F.col(k).alias(f"_key_{i}") for i, k in enumerate(keys)], *[c for c in table.columns if c not in keys])
-    right = sized_lookup(renamed, name, max_broadcast_rows) if sized else renamed
+    right = materialize(renamed, name) if sized else renamed
     cond = null_safe_condition(rows, right, [(k, f"_key_{i}") for i, k in enumerate(keys)])
     joined = rows.join(right, cond, how)
     return joined.drop(*[f"_key_{i}" for i in range(len(keys))])
@@ -54,9 +42,9 @@ def attach_by_key(
 def filter_by_keys(rows: DataFrame, keys_df: DataFrame, keys: list[str], keep: bool = True, name: str = "keys") -> DataFrame:
     """Rows whose ``keys`` appear (``keep``) or do not appear in ``keys_df``, NULL matching NULL.
 
-    The key list is materialized and broadcast when small, so the rows are not shuffled.
+    The key list is written first, so the planner can broadcast it when it is small.
     """
     renamed = keys_df.select(*[F.col(k).alias(f"_key_{i}") for i, k in enumerate(keys)]).distinct()
-    right = sized_lookup(renamed, name)
+    right = materialize(renamed, name)
     cond = null_safe_condition(rows, right, [(k, f"_key_{i}") for i, k in enumerate(keys)])
     return rows.join(right, cond, "left_semi" if keep else "left_anti")

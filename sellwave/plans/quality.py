@@ -124,7 +124,7 @@ def approx_weekly_qty_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def approx_segment_week_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weekly totals per segment estimated from a stratified random sample."""
+    """Weekly totals per segment estimated from a random sample."""
     return A.approx_segment_week_totals(typed_sales(spark, data_dir))
 
 

@@ -58,8 +58,12 @@ def export_single_csv(df: DataFrame, path: str) -> None:
     write_csv(df, path, single_file=True, mode="overwrite")
 
 
-def read_csv_text(spark: SparkSession, path: str, columns: list[str] | None = None, multiline: bool = False) -> DataFrame:
-    """Read CSV files by header name, every column as text; select ``columns`` by name."""
+def read_csv_text(spark: SparkSession, path: str, columns: list[str] | None = None, multiline: bool = True) -> DataFrame:
+    """Read CSV files by header name, every column as text; select ``columns`` by name.
+
+    Values may hold line breaks.  Files that may are not split, so keep single files moderate in
+    size; ``multiline=False`` splits files, for text known to have no line breaks.
+    """
     df = spark.read.options(**_READ_OPTIONS).option("multiLine", str(multiline).lower()).csv(path)
     df = df.select(*[F.when(F.col(c) == _EMPTY_MARK, F.lit("")).otherwise(F.col(c)).alias(c) for c in df.columns])
     if columns is not None:
@@ -70,7 +74,7 @@ def read_csv_text(spark: SparkSession, path: str, columns: list[str] | None = No
     return df
 
 
-def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType, multiline: bool = False) -> DataFrame:
+def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType, multiline: bool = True) -> DataFrame:
     """Read CSV by header name and cast each column once to the declared type."""
     text = read_csv_text(spark, path, [f.name for f in schema.fields], multiline)
     return text.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])

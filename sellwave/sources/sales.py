@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from sellwave.functions.weeks import is_valid_yearweek_text, yearweek_week, yearweek_year
 from sellwave.schema import LINEAGE, SALES, SERIES
 
-_QTY_PATTERN = r"^\s*-?[0-9]+(\.[0-9]+)?\s*$"
+# \z is the very end: $ would also match before a final line end that is not white space here.
+_QTY_PATTERN = r"^\s*-?[0-9]+(\.[0-9]+)?\s*\z"
 # The white space the pattern allows around a quantity (Java's \s).
 _BLANKS = " \t\n\u000b\f\r"
 
@@ -25,7 +26,7 @@ def _qty_ok(qty: Column) -> Column:
 
 
 def _qty_value(qty: Column) -> Column:
-    return F.trim(qty, F.lit(_BLANKS)).cast("double")
+    return F.trim(qty, F.lit(_BLANKS)).try_cast("double")
 
 
 def _checked(raw: DataFrame, keep: list[str]) -> DataFrame:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-import os
+from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,27 +28,34 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def _norm(path: str) -> str:
-    p = path
-    for prefix in ("file://", "file:"):
-        if p.startswith(prefix):
-            p = p[len(prefix):]
-            break
-    return os.path.normpath(p) if "://" not in p else p.rstrip("/")
+def _qualified(spark: SparkSession, path: str) -> str:
+    """The full address of a path as Hadoop resolves it, without an end slash."""
+    jvm = spark.sparkContext._jvm
+    address = jvm.org.apache.hadoop.fs.Path(path)
+    files = address.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return files.makeQualified(address).toString().rstrip("/")
 
 
-def refuse_if_input(df: DataFrame, path: str) -> None:
-    """Raise when ``path`` holds a file ``df`` reads: overwriting it would destroy the input."""
-    dest = _norm(path)
-    for f in df.inputFiles():
-        src = _norm(f)
-        if src == dest or src.startswith(dest.rstrip("/") + "/"):
+def refuse_if_input(df: DataFrame, path: str, inputs: Sequence[str] = ()) -> None:
+    """Raise when ``path`` holds a file ``df`` reads: overwriting it would destroy the input.
+
+    ``inputs`` names original tables that ``df`` reads through a staged copy.
+    """
+    spark = df.sparkSession
+    target = _qualified(spark, path)
+    # Spark lists files as encoded addresses, so a blank in a path reads %20 there.
+    sources = [*map(unquote, df.inputFiles()), *inputs]
+    for source in {_qualified(spark, s) for s in sources}:
+        if f"{source}/".startswith(f"{target}/") or f"{target}/".startswith(f"{source}/"):
             raise ValueError(f"refusing to write {path}: it is also an input of the job")
 
 
-def publish_parquet(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` to ``path`` (replacing the previous version by default) and read it back."""
-    refuse_if_input(df, path)
+def publish_parquet(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None, inputs: Sequence[str] = ()) -> DataFrame:
+    """Write ``df`` to ``path`` (replacing the previous version by default) and read it back.
+
+    Name in ``inputs`` the tables that ``df`` reads through staged copies, so that none is overwritten.
+    """
+    refuse_if_input(df, path, inputs)
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

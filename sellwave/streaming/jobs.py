@@ -1,7 +1,7 @@
 """Structured Streaming jobs over a landing folder of delivered sales or catalog changes.
 
 Every job reads its source with the file source (new files are picked up in arrival order,
-``maxFilesPerTrigger`` at a time), keeps its progress and any aggregation state in a
+all at once unless ``files_per_trigger`` sets a limit), keeps its progress and any aggregation state in a
 checkpoint folder, and publishes through an exactly-once sink: the Parquet file sink for
 appends, or idempotent versioned folders written from ``foreachBatch``.  Stopping a job and
 starting it again with the same checkpoint resumes after the last committed micro-batch,
@@ -34,9 +34,14 @@ SEGMENT_WEEK_TOTALS_SCHEMA = T.StructType(
 )
 
 
-def sales_stream(spark: SparkSession, source_dir: str, files_per_trigger: int = 1) -> DataFrame:
+def _landing(spark: SparkSession, source_dir: str, schema: T.StructType, files_per_trigger: int | None) -> DataFrame:
+    reader = spark.readStream.schema(schema)
+    return (reader.option("maxFilesPerTrigger", files_per_trigger) if files_per_trigger else reader).parquet(source_dir)
+
+
+def sales_stream(spark: SparkSession, source_dir: str, files_per_trigger: int | None = None) -> DataFrame:
     """Delivered sales files landing in ``source_dir``, as a stream of raw rows."""
-    return spark.readStream.schema(RAW_SALES_SCHEMA).option("maxFilesPerTrigger", files_per_trigger).parquet(source_dir)
+    return _landing(spark, source_dir, RAW_SALES_SCHEMA, files_per_trigger)
 
 
 def _trigger(writer, available_now: bool):
@@ -44,10 +49,10 @@ def _trigger(writer, available_now: bool):
 
 
 def start_sales_ingest(
-    spark: SparkSession, source_dir: str, sales_dir: str, quarantine_dir: str, checkpoint_dir: str, available_now: bool = True
+    spark: SparkSession, source_dir: str, sales_dir: str, quarantine_dir: str, checkpoint_dir: str, available_now: bool = True, files_per_trigger: int | None = None
 ) -> list[StreamingQuery]:
     """Append validated typed rows to ``sales_dir`` and invalid rows to ``quarantine_dir``."""
-    stream = sales_stream(spark, source_dir)
+    stream = sales_stream(spark, source_dir, files_per_trigger)
     typed = _trigger(sales_with_lineage(stream).writeStream.format("parquet"), available_now)
     bad = _trigger(sales_quarantine(stream).writeStream.format("parquet"), available_now)
     return [
@@ -56,22 +61,22 @@ def start_sales_ingest(
     ]
 
 
-def start_latest_week(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
+def start_latest_week(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str, available_now: bool = True, files_per_trigger: int | None = None) -> StreamingQuery:
     """Keep the latest valid week and the number of valid rows seen, as versions of one row."""
-    typed = sales_typed(sales_stream(spark, source_dir))
+    typed = sales_typed(sales_stream(spark, source_dir, files_per_trigger))
     agg = typed.agg(F.max("yearweek").alias("latest_yearweek"), F.count(F.lit(1)).alias("rows_seen"))
     writer = agg.writeStream.outputMode("complete").foreachBatch(lambda df, bid: V.publish_version(df, out_dir, bid))
     return _trigger(writer, available_now).option("checkpointLocation", checkpoint_dir).start()
 
 
 def start_segment_week_totals(
-    spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str, available_now: bool = True
+    spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str, available_now: bool = True, files_per_trigger: int | None = None
 ) -> StreamingQuery:
     """Running rows and units per segment and week; late rows update their old week.
 
     Only the totals a micro-batch changed are written (update mode), as a change log.
     """
-    typed = sales_typed(sales_stream(spark, source_dir))
+    typed = sales_typed(sales_stream(spark, source_dir, files_per_trigger))
     agg = typed.groupBy(*SEGMENT, "yearweek").agg(F.count(F.lit(1)).alias("rows"), F.sum("qty").alias("qty_sum"))
     writer = agg.writeStream.outputMode("update").foreachBatch(lambda df, bid: V.publish_version(df, out_dir, bid))
     return _trigger(writer, available_now).option("checkpointLocation", checkpoint_dir).start()
@@ -84,10 +89,11 @@ def start_watermark_totals(
     checkpoint_dir: str,
     delay: str = "8 weeks",
     available_now: bool = True,
+    files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Segment-week totals that ignore rows whose week is more than ``delay`` behind the
     newest week seen; state of weeks behind the watermark is dropped."""
-    typed = sales_typed(sales_stream(spark, source_dir))
+    typed = sales_typed(sales_stream(spark, source_dir, files_per_trigger))
     timed = typed.withColumn("week_start", week_monday("yearweek").cast("timestamp")).withWatermark("week_start", delay)
     agg = timed.groupBy(*SEGMENT, "yearweek", "week_start").agg(
         F.count(F.lit(1)).alias("rows"), F.sum("qty").alias("qty_sum")
@@ -119,16 +125,16 @@ def _refresh_report(store_dir: str, report_dir: str):
 
 
 def start_seasonality_report(
-    spark: SparkSession, source_dir: str, store_dir: str, report_dir: str, checkpoint_dir: str, available_now: bool = True
+    spark: SparkSession, source_dir: str, store_dir: str, report_dir: str, checkpoint_dir: str, available_now: bool = True, files_per_trigger: int | None = None
 ) -> StreamingQuery:
     """Keep the seasonality report current: each micro-batch stores its valid rows and
     rebuilds the segments they touch; the others are carried over from the last version."""
-    writer = sales_stream(spark, source_dir).writeStream.foreachBatch(_refresh_report(store_dir, report_dir))
+    writer = sales_stream(spark, source_dir, files_per_trigger).writeStream.foreachBatch(_refresh_report(store_dir, report_dir))
     return _trigger(writer, available_now).option("checkpointLocation", checkpoint_dir).start()
 
 
-def changes_stream(spark: SparkSession, source_dir: str, schema: T.StructType, files_per_trigger: int = 1) -> DataFrame:
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(source_dir)
+def changes_stream(spark: SparkSession, source_dir: str, schema: T.StructType, files_per_trigger: int | None = None) -> DataFrame:
+    return _landing(spark, source_dir, schema, files_per_trigger)
 
 
 def _apply_catalog(catalog_path: str, log_dir: str, out_dir: str, schema: T.StructType):
@@ -151,11 +157,12 @@ def start_catalog_changes(
     checkpoint_dir: str,
     schema: T.StructType,
     available_now: bool = True,
+    files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Apply catalog change requests as they arrive; each version equals applying every
     request received so far in ``(changed_at, change_id)`` order, whatever the arrival order.
     Requests are logged first, so a repeated ``change_id`` counts once across restarts."""
-    writer = changes_stream(spark, source_dir, schema).writeStream.foreachBatch(_apply_catalog(catalog_path, log_dir, out_dir, schema))
+    writer = changes_stream(spark, source_dir, schema, files_per_trigger).writeStream.foreachBatch(_apply_catalog(catalog_path, log_dir, out_dir, schema))
     return _trigger(writer, available_now).option("checkpointLocation", checkpoint_dir).start()
 
 

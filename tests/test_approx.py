@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
+from sellwave.operators.approx import approx_segment_week_totals
 from sellwave.plans import quality
 
 from .oracle import duck
@@ -32,9 +35,15 @@ def test_quantiles_are_values_near_their_rank(spark, small_dir):
 
 
 def test_sampled_totals_cover_every_group(spark, small_dir):
-    got = {(*_key(r), r["yearweek"]): r["qty_sum_est"] for r in quality.approx_segment_week_totals(spark, small_dir).collect()}
-    exact = {(a, b, c, w): (n, s, ab) for a, b, c, w, n, s, ab in duck(small_dir).sql(quality.EXACT_SEGMENT_WEEK_TOTALS_SQL).fetchall()}
-    assert set(got) == set(exact)
-    for k, (n, s, ab) in exact.items():
-        if n >= 1000:
-            assert abs(got[k] - s) <= 0.05 * ab
+    got = {(*_key(r), r["yearweek"]) for r in quality.approx_segment_week_totals(spark, small_dir).collect()}
+    assert got == {row[:4] for row in duck(small_dir).sql(quality.EXACT_SEGMENT_WEEK_TOTALS_SQL).fetchall()}
+
+
+def test_sampled_totals_of_large_groups_are_close(spark):
+    rows = spark.range(0, 200_000).select(
+        F.lit("US").alias("regionSeg1"), F.lit("REF").alias("productSeg2"), F.pmod("id", F.lit(100)).cast("string").alias("regionSeg3"),
+        F.lit(202401).alias("yearweek"), F.pmod(F.xxhash64("id"), F.lit(50)).cast("double").alias("qty"),
+    )
+    exact = {r["regionSeg3"]: r["total"] for r in rows.groupBy("regionSeg3").agg(F.sum("qty").alias("total")).collect()}
+    got = {r["regionSeg3"]: r["qty_sum_est"] for r in approx_segment_week_totals(rows).collect()}
+    assert got.keys() == exact.keys() and all(abs(got[k] - exact[k]) <= 0.05 * exact[k] for k in exact)

@@ -77,10 +77,31 @@ def test_apply_changes_edge_cases(spark):
     assert got[7] == ("late", "X7", "G", None, None, None, None) and 5 not in got and got[6][0] == "new6"
 
 
-def test_sequence_numbers_are_dense_and_ordered(spark):
-    df = spark.range(0, 1000).select((F.col("id") * 7 % 1000).alias("k"))
+@pytest.mark.parametrize("rows", [1000, 5000, 60_000])
+def test_sequence_numbers_are_dense_and_ordered(spark, rows):
+    df = spark.range(0, rows).select((F.col("id") * 7919 % rows).alias("k"))
     got = C.sequence_numbers(df, ["k"], "n", partitions=5).collect()
-    assert sorted((r["k"], r["n"]) for r in got) == [(k, k + 1) for k in range(1000)]
+    assert sorted((r["k"], r["n"]) for r in got) == [(k, k + 1) for k in range(rows)]
+
+
+@pytest.mark.parametrize("apply", [C.table_append, C.apply_changes])
+def test_large_batches_of_inserts_get_consecutive_keys(spark, apply):
+    table = spark.createDataFrame([(7, "old", "I0", "G", 1.0, 1, 202401, "active")], CATALOG_SCHEMA)
+    numbers = spark.range(0, 5000, numPartitions=4).select(F.pmod(F.xxhash64("id"), F.lit(1 << 30)).alias("change_id")).distinct()
+    inserts = numbers.select(
+        "change_id", F.timestamp_seconds("change_id").alias("changed_at"), F.lit("insert").alias("op"), F.lit(None).cast("long").alias("idx"),
+        F.col("change_id").cast("string").alias("name"), F.lit("I").alias("item_code"), F.lit("G").alias("group_code"),
+        F.lit(1.0).alias("unit_price"), F.lit(1).alias("pack_size"), F.lit(202401).alias("launch_yearweek"), F.lit("active").alias("status"),
+    )
+    got = sorted((r["idx"], r["name"]) for r in apply(table, inserts).collect())
+    order = sorted(r["change_id"] for r in numbers.collect())
+    assert got == [(7, "old")] + [(8 + n, str(change)) for n, change in enumerate(order)]
+
+
+def test_numbers_in_maps_have_no_exponent(spark):
+    df = spark.createDataFrame([(1, 12345678.5), (2, 0.0005), (3, 12.5), (4, 1e7), (5, None)], "idx long, unit_price double")
+    got = {r["idx"]: r["fields"]["unit_price2"] for r in C.row_as_map(df).collect()}
+    assert got == {1: "12345678.5", 2: "0.0005", 3: "12.5", 4: "10000000.0", 5: None}
 
 
 def test_like_semantics(spark):

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sellwave.plans import ingest
-from sellwave.schema import CATALOG_SCHEMA, SALES
+from sellwave.schema import CATALOG_SCHEMA, RAW_SALES_SCHEMA, SALES
 from sellwave.sources import files, keyed, sales, tables
 
 from .oracle import normalized_rows, spark_rows
@@ -98,3 +98,32 @@ def test_spread_keeps_rows(spark, small_dir):
     raw = tables.read_table(spark, small_dir, "sell_out_weekly")
     assert raw.count() == spark.read.parquet(tables.table_path(small_dir, "sell_out_weekly")).count()
     assert raw.agg(F.countDistinct("source_file")).first()[0] > 0
+
+
+def test_csv_keeps_line_breaks(spark, scratch_dir):
+    rows = [("a\nb", 1), ("c\r\nd", 2), ("e\rf", 3), (None, 4), ("", 5)]
+    df = spark.createDataFrame(rows, "name string, n int")
+    files.export_single_csv(df, os.path.join(scratch_dir, "lines"))
+    back = files.read_csv_typed(spark, os.path.join(scratch_dir, "lines"), df.schema)
+    assert sorted((r["n"], r["name"]) for r in back.collect()) == [(n, name) for name, n in rows]
+
+
+def test_odd_line_ends_after_a_quantity_are_quarantined(spark):
+    # Made-up quantities that end in characters which are line ends to a regular expression only.
+    rows = [("US", None, "REF", "R", "S", "I", "202401", "2024", "1", q, None, "f") for q in ("12\u0085", "12\u2028", "12\u2029", "12\n")]
+    raw = spark.createDataFrame(rows, RAW_SALES_SCHEMA)
+    assert [r["qty"] for r in sales.sales_typed(raw).collect()] == [12.0]
+    assert [r["reason"] for r in sales.sales_quarantine(raw).collect()] == ["bad_qty"] * 3
+
+
+def test_overwriting_an_input_is_refused_however_it_is_written(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "my table")
+    spark.range(5).write.parquet(path)
+    table = spark.read.parquet(path)
+    for same in (path, f"file:{path}", f"{path}/", scratch_dir):
+        with pytest.raises(ValueError):
+            tables.publish_parquet(table, same)
+    staged = tables.publish_parquet(table, os.path.join(scratch_dir, "staged"))
+    with pytest.raises(ValueError):
+        tables.publish_parquet(staged, path, inputs=[path])
+    assert spark.read.parquet(path).count() == 5
