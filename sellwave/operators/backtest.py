@@ -17,9 +17,16 @@ from sellwave.functions.weeks import week_ordinal, yearweek_from_ordinal, yearwe
 from sellwave.schema import SEGMENT, SERIES
 
 
-def weekly_counts(sales: DataFrame, keys: list[str] = SERIES) -> DataFrame:
-    """Per series and week: history rows (week 53 excluded), their qty, and all rows' qty."""
-    return sales.groupBy(*keys, "yearweek").agg(
+def weekly_counts(sales: DataFrame, after: Column | None = None, keys: list[str] = SERIES) -> DataFrame:
+    """Per series and week: history rows (week 53 excluded), their qty, and all rows' qty.
+
+    With ``after``, a week label, the weeks up to it are pooled in one row per series whose
+    ``yearweek`` is NULL.  ``first`` is the ordinal of the earliest week in each row.
+    """
+    kept = F.col("yearweek") if after is None else F.when(F.col("yearweek") > after, F.col("yearweek"))
+    weeks = sales.select(*keys, kept.alias("yearweek"), F.col("yearweek").alias("_week"), "week", "qty")
+    return weeks.groupBy(*keys, "yearweek").agg(
+        week_ordinal(F.min("_week")).alias("first"),
         F.count(F.when(F.col("week") <= 52, 1)).alias("rows52"),
         F.sum(F.when(F.col("week") <= 52, F.col("qty")).otherwise(0.0)).alias("qty52"),
         F.sum("qty").alias("qty_all"),
@@ -27,13 +34,13 @@ def weekly_counts(sales: DataFrame, keys: list[str] = SERIES) -> DataFrame:
 
 
 def weekly_arrays(per_week: DataFrame, keys: list[str] = SERIES) -> DataFrame:
-    """Per series: its observed weeks (ordinals, ``seen``), the first of them, and an array
-    of (ordinal, rows52, qty52) per observed week."""
-    weeks = per_week.select(*keys, week_ordinal("yearweek").alias("ord"), "rows52", "qty52")
+    """Per series: its first week, its separately counted weeks (ordinals, ``seen``), and an
+    array of (ordinal, rows52, qty52) for each of these."""
+    weeks = per_week.select(*keys, "first", week_ordinal("yearweek").alias("ord"), "rows52", "qty52")
     return weeks.groupBy(*keys).agg(
-        F.collect_list(F.struct("ord", "rows52", "qty52")).alias("obs"),
+        F.collect_list(F.when(F.col("ord").isNotNull(), F.struct("ord", "rows52", "qty52"))).alias("obs"),
         F.collect_list("ord").alias("seen"),
-        F.min("ord").alias("first"),
+        F.min("first").alias("first"),
     )
 
 
@@ -77,6 +84,7 @@ def _with_levels(per_origin: DataFrame, keys: list[str], lookback: int) -> DataF
 def backtest_rows(per_week: DataFrame, origins: Column, horizon: int = 4, lookback: int = 4, keys: list[str] = SERIES) -> DataFrame:
     """Per series, origin and step: the level at the origin and the actual of O+step.
 
+    ``per_week`` must count every week later than ``lookback`` weeks before the earliest origin.
     Levels come from each series' week arrays; actuals are looked up by joining the
     targets with the weekly totals on series and week (0.0 where the series sold nothing).
     """

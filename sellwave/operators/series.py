@@ -108,6 +108,29 @@ def recent_weeks(hist: DataFrame, latest: Column, lookback: int = 4) -> DataFram
     return hist.where((F.col("yearweek") > yearweek_sub(latest, lookback)) & (F.col("yearweek") <= latest))
 
 
+def recent_history(sales: DataFrame, latest: Column, lookback: int = 4, keys: list[str] = SERIES) -> DataFrame:
+    """``recent_weeks(history(sales), latest, lookback)`` without filling the older weeks.
+
+    A week of the window is a gap when its series has no row in it, but an earlier one and a
+    later one.  One grouped pass gives each series' first and last week and which weeks of the
+    window it has, so older rows leave one partial row per series and task.
+    """
+    if lookback < 1:
+        raise ValueError("lookback must be at least 1")
+    week = F.col("yearweek")
+    window = [yearweek_sub(latest, back) for back in range(lookback)]
+    rows = drop_week_53(sales.where((week > yearweek_sub(latest, lookback)) & (week <= latest)))
+    seen = [F.max(week == label).alias(f"_seen{back}") for back, label in enumerate(window)]
+    spans = sales.groupBy(*keys).agg(F.min(week).alias("_first"), F.max(week).alias("_last"), *seen)
+    gaps = [
+        F.when(~F.col(f"_seen{back}") & (F.col("_first") < label) & (F.col("_last") > label), label)
+        for back, label in enumerate(window)
+    ]
+    open_weeks = spans.where(F.col("_last") > yearweek_sub(latest, lookback)).select(*keys, F.explode(F.array(*gaps)).alias("_gap"))
+    fillers = open_weeks.where(F.col("_gap").isNotNull()).select(*keys, *_calendar(F.col("_gap")), F.lit(0.0).alias("qty"))
+    return rows.select(*SALES).unionByName(drop_week_53(fillers).select(*SALES))
+
+
 def series_slice(
     filled: DataFrame,
     region_seg1: str,

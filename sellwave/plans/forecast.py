@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import cached_property
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sellwave.functions.weeks import week_ordinal
+from sellwave.functions.weeks import week_ordinal, yearweek_from_ordinal
 from sellwave.operators import backtest as B
 from sellwave.operators import forecast as FC
 from sellwave.operators import series as S
@@ -21,23 +23,32 @@ from sellwave.plans.base import (
     SERIES_COLS_SQL,
     history_sql,
     monday_sql,
-    staged_sales,
+    typed_sales,
 )
-from sellwave.session import work_dir
+from sellwave.session import materialize, work_dir
 from sellwave.sources.tables import publish_parquet
 
 LOOKBACK = 4
 HORIZON = 4
+#: Weeks before L of the rolling backtest's first origin.
+OLDEST_ORIGIN = 15
 
 
 class ForecastInputs:
-    """The history, the origin L and the recent rows of one data folder, built lazily."""
+    """The history, the origin L and the recent rows of one data folder.
+
+    Forecasts read the recent rows and the profile several times, so these two are written
+    once; both hold a few weeks only.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str):
-        self.sales = staged_sales(spark, data_dir)
+        self.sales = typed_sales(spark, data_dir)
         self.hist = S.history(self.sales)
         self.latest = S.latest_week_value(self.sales)
-        self.recent = S.recent_weeks(self.hist, self.latest, LOOKBACK)
+
+    @cached_property
+    def recent(self) -> DataFrame:
+        return materialize(S.recent_history(self.sales, self.latest, LOOKBACK), "recent-weeks")
 
     def leveled_flat(self) -> DataFrame:
         return FC.leveled_flat_forecast(self.recent, self.latest, HORIZON)
@@ -46,18 +57,36 @@ class ForecastInputs:
         return FC.flat_forecast(self.recent, self.latest, HORIZON)
 
     def profile(self) -> DataFrame:
-        return FC.profile_for_forecast(self.hist, self.latest, LOOKBACK, HORIZON)
+        return materialize(FC.profile_for_forecast(self.hist, self.latest, LOOKBACK, HORIZON), "forecast-profile")
+
+
+def _level(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Column]:
+    """The level of each series, and L."""
+    sales = typed_sales(spark, data_dir)
+    latest = S.latest_week_value(sales)
+    return FC.recent_level(S.recent_history(sales, latest, LOOKBACK)), latest
+
+
+def _backtest(spark: SparkSession, data_dir: str, oldest: int) -> DataFrame:
+    """The flat forecast at each origin from ``oldest`` weeks before L to four weeks before it.
+
+    The weekly counts that it needs are written once, as levels and actuals both read them.
+    """
+    sales = typed_sales(spark, data_dir)
+    last = week_ordinal(S.latest_week_value(sales))
+    counts = materialize(B.weekly_counts(sales, after=yearweek_from_ordinal(last - oldest - LOOKBACK)), "weekly-counts")
+    return B.backtest_rows(counts, F.sequence(last - oldest, last - HORIZON), HORIZON, LOOKBACK)
 
 
 def recent_level(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' mean quantity over its rows in the four most recent weeks."""
-    return FC.recent_level(ForecastInputs(spark, data_dir).recent)
+    return _level(spark, data_dir)[0]
 
 
 def future_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four weeks after L for each series with a level, carrying the level."""
-    f = ForecastInputs(spark, data_dir)
-    return FC.future_weeks(FC.recent_level(f.recent), f.latest, HORIZON).drop("level")
+    level, latest = _level(spark, data_dir)
+    return FC.future_weeks(level, latest, HORIZON).drop("level")
 
 
 def flat_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,26 +130,17 @@ def forecast_result_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flat forecast made four weeks before L, against the actual sales of those weeks."""
-    sales = staged_sales(spark, data_dir)
-    origin = F.array(week_ordinal(S.latest_week_value(sales)) - LOOKBACK)
-    rows = B.backtest_rows(B.weekly_counts(sales), origin, HORIZON, LOOKBACK)
-    return rows.select(*S.SERIES, "yearweek", "forecast", "actual", "abs_error")
+    return _backtest(spark, data_dir, HORIZON).select(*S.SERIES, "yearweek", "forecast", "actual", "abs_error")
 
 
 def rolling_origin_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flat-forecast backtest at each of the twelve origins L-15 .. L-4, summarized."""
-    sales = staged_sales(spark, data_dir)
-    last = week_ordinal(S.latest_week_value(sales))
-    origins = F.sequence(last - 15, last - 4)
-    return B.accuracy_by_origin(B.backtest_rows(B.weekly_counts(sales), origins, HORIZON, LOOKBACK))
+    return B.accuracy_by_origin(_backtest(spark, data_dir, OLDEST_ORIGIN))
 
 
 def forecast_accuracy_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rolling-origin backtest summarized per segment, origin and step."""
-    sales = staged_sales(spark, data_dir)
-    last = week_ordinal(S.latest_week_value(sales))
-    origins = F.sequence(last - 15, last - 4)
-    return B.accuracy_by_segment(B.backtest_rows(B.weekly_counts(sales), origins, HORIZON, LOOKBACK))
+    return B.accuracy_by_segment(_backtest(spark, data_dir, OLDEST_ORIGIN))
 
 
 def exponential_smoothing_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,6 @@ from sellwave.plans.base import (
     latest,
     monday_sql,
     raw_sales,
-    staged_sales,
     typed_sales,
 )
 from sellwave.sources.sales import sales_quarantine as quarantine_rows
@@ -150,7 +149,7 @@ def latest_week(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recent_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
     """History rows in the four ISO weeks ending at the latest week."""
-    return S.recent_weeks(history_rows(spark, data_dir), latest(spark, data_dir))
+    return S.recent_history(typed_sales(spark, data_dir), latest(spark, data_dir))
 
 
 # The series and week inspected by the slice job: the hot online store's refrigerators.
@@ -201,9 +200,9 @@ FROM (SELECT {SERIES_COLS_SQL}, min(yearweek) AS first_yearweek, max(yearweek) A
 
 def stale_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Series with no row in the recent window, and how many weeks they have been silent."""
-    sales = staged_sales(spark, data_dir)
+    sales = typed_sales(spark, data_dir)
     L = S.latest_week_value(sales)
-    return S.stale_series(sales, S.recent_weeks(S.history(sales), L), L)
+    return S.stale_series(sales, S.recent_history(sales, L), L)
 
 
 STALE_SERIES_SQL = f"""

@@ -13,7 +13,7 @@ from sellwave.operators.series import history
 from sellwave.plans.base import lineage_sales
 from sellwave.plans.seasonality import SEASONALITY_REPORT_SQL
 from sellwave.schema import SALES
-from sellwave.session import work_dir
+from sellwave.session import materialize, work_dir
 from sellwave.sources.tables import publish_parquet
 
 # Rows received up to this instant (UTC) were in the stored report.
@@ -30,12 +30,11 @@ def refresh_report_after(spark: SparkSession, data_dir: str, cutoff: str = REFRE
     """Build the report from rows received by ``cutoff``, store it, then merge in the later
     rows by rebuilding only the segments they touch; the refreshed report is published."""
     root = work_dir(spark, "report-refresh")
-    sales = lineage_sales(spark, data_dir)
     received = F.unix_micros("received_at") <= F.lit(_utc_micros(cutoff))
-    old = sales.where(received).select(*SALES)
-    new = sales.where(~received).select(*SALES)
+    sales = materialize(lineage_sales(spark, data_dir).select(*SALES, received.alias("_stored")), "validated-sales")
+    old, new = sales.where("_stored"), sales.where(~F.col("_stored"))
     stored = publish_parquet(seasonality_report(history(old)), f"{root}/v1")
-    merged = R.merge_report(stored, sales.select(*SALES), R.touched_segments(new))
+    merged = R.merge_report(stored, sales.select(*SALES), materialize(R.touched_segments(new), "touched-segments"))
     return publish_parquet(merged, f"{root}/v2")
 
 

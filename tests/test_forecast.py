@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import math
+import random
 
 from pyspark.sql import functions as F
 
+from sellwave.functions.weeks import week_ordinal
 from sellwave.operators import backtest as B
 from sellwave.operators import forecast as FC
 from sellwave.operators import series as S
@@ -15,7 +17,7 @@ from .cases import sales
 
 def _seasonal(df, latest):
     hist = S.history(df)
-    recent = S.recent_weeks(hist, latest)
+    recent = S.recent_history(df, latest)
     flat = FC.flat_forecast(recent, latest)
     baselined = FC.seasonal_baseline(FC.attach_profile(flat, FC.profile_for_forecast(hist, latest)), latest)
     return FC.seasonal_forecast(baselined, latest)
@@ -67,8 +69,6 @@ def test_backtest_levels_match_cut_and_rebuild(spark):
     df = sales(spark, rows)
     per_week = B.weekly_counts(df)
     origins = [202045, 202047, 202053, 202101, 202103, 202105]
-    from sellwave.functions.weeks import week_ordinal
-
     ords = [r[0] for r in spark.createDataFrame([(o,) for o in origins], "o int").select(week_ordinal("o")).collect()]
     got = B.backtest_rows(per_week, F.array(*[F.lit(o) for o in ords])).where(F.col("step") == 1).collect()
     by_origin = {r["origin_yearweek"]: r["forecast"] for r in got}
@@ -80,6 +80,16 @@ def test_backtest_levels_match_cut_and_rebuild(spark):
             assert math.isclose(by_origin[o], expected), (o, by_origin.get(o), expected)
 
 
+def test_backtest_is_the_same_with_older_weeks_pooled(spark):
+    draw = random.Random(5)
+    rows = [(f"I{i}", yw, draw.randint(1, 9)) for i in range(12) for yw in range(202101, 202141) if draw.random() < 0.15 + i / 20]
+    df = sales(spark, rows)
+    ords = [r[0] for r in spark.createDataFrame([(o,) for o in (202120, 202128)], "o int").select(week_ordinal("o")).collect()]
+    origins = F.array(*map(F.lit, ords))
+    whole, pooled = (B.backtest_rows(B.weekly_counts(df, after), origins) for after in (None, F.lit(202116)))
+    assert whole.count() > 0 and sorted(map(str, whole.collect())) == sorted(map(str, pooled.collect()))
+
+
 def test_smoothing_follows_the_recursion(spark):
     qs = [10.0, 0.0, 20.0, 5.0]
     df = sales(spark, [("I1", 202001 + k, q) for k, q in enumerate(qs)])

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 from pyspark.sql import functions as F
 
 from sellwave.operators import series as S
@@ -84,3 +86,15 @@ def test_heavily_repeated_series_fills_once(spark):
     got = sorted((r["productSeg3"], r["yearweek"]) for r in filled.where(F.col("qty") == 0).collect())
     assert got == [("I1", 202002), ("I1", 202003), ("I1", 202004)]
     assert filled.count() == len(rows) + 3
+
+
+def test_recent_history_is_the_recent_part_of_the_filled_history(spark):
+    draw = random.Random(3)
+    weeks = [*range(202045, 202054), *range(202101, 202105)]
+    rows = [(f"I{i}", yw, draw.randint(-2, 9)) for i in range(40) for yw in weeks if draw.random() < 0.35 for _ in range(draw.choice((1, 1, 2)))]
+    df = sales(spark, rows)
+    for latest, lookback in ((202104, 4), (202102, 4), (202104, 9), (202104, 1)):
+        cut = df.where(F.col("yearweek") <= latest)
+        expected = S.recent_weeks(S.history(cut), F.lit(latest), lookback)
+        got = S.recent_history(cut, F.lit(latest), lookback)
+        assert sorted(map(str, got.collect())) == sorted(map(str, expected.collect()))
