@@ -23,6 +23,7 @@ from sellwave.plans.base import (
     SERIES_COLS_SQL,
     history_sql,
     monday_sql,
+    staged_sales,
     typed_sales,
 )
 from sellwave.session import materialize, work_dir
@@ -37,12 +38,12 @@ OLDEST_ORIGIN = 15
 class ForecastInputs:
     """The history, the origin L and the recent rows of one data folder.
 
-    Forecasts read the recent rows and the profile several times, so these two are written
-    once; both hold a few weeks only.
+    Jobs that need all history read the sales five times and more, which costs more than
+    writing the validated rows once.  The recent rows and the profile are written once too.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str):
-        self.sales = typed_sales(spark, data_dir)
+        self.sales = staged_sales(spark, data_dir)
         self.hist = S.history(self.sales)
         self.latest = S.latest_week_value(self.sales)
 
@@ -60,11 +61,11 @@ class ForecastInputs:
         return materialize(FC.profile_for_forecast(self.hist, self.latest, LOOKBACK, HORIZON), "forecast-profile")
 
 
-def _level(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Column]:
-    """The level of each series, and L."""
+def _recent(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Column]:
+    """The recent rows and L, for jobs that need no other history and so no copy of the sales."""
     sales = typed_sales(spark, data_dir)
     latest = S.latest_week_value(sales)
-    return FC.recent_level(S.recent_history(sales, latest, LOOKBACK)), latest
+    return S.recent_history(sales, latest, LOOKBACK), latest
 
 
 def _backtest(spark: SparkSession, data_dir: str, oldest: int) -> DataFrame:
@@ -80,18 +81,19 @@ def _backtest(spark: SparkSession, data_dir: str, oldest: int) -> DataFrame:
 
 def recent_level(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' mean quantity over its rows in the four most recent weeks."""
-    return _level(spark, data_dir)[0]
+    return FC.recent_level(_recent(spark, data_dir)[0])
 
 
 def future_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four weeks after L for each series with a level, carrying the level."""
-    level, latest = _level(spark, data_dir)
-    return FC.future_weeks(level, latest, HORIZON).drop("level")
+    recent, latest = _recent(spark, data_dir)
+    return FC.future_weeks(FC.recent_level(recent), latest, HORIZON).drop("level")
 
 
 def flat_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recent rows with zero forecast, then four future weeks at each series' level."""
-    return ForecastInputs(spark, data_dir).flat()
+    recent, latest = _recent(spark, data_dir)
+    return FC.flat_forecast(materialize(recent, "recent-weeks"), latest, HORIZON)
 
 
 def attach_profile(spark: SparkSession, data_dir: str) -> DataFrame:
