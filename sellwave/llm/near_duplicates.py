@@ -7,6 +7,8 @@
    order share a long prefix, and are candidates if they share ``MIN_DEPTH`` hashes or more.  A
    text looks back through its region for its nearest similar predecessors, so in a sparse region
    it meets all texts with the least prefix, and in a dense region only those with a longer one.
+   There it also meets the region's anchors, the texts most like all others: a text at the edge of a
+   crowd is similar to few of its members, and these lie near the middle.
    The orders are range-partitioned, which splits a region of any size over many tasks.
 3. Candidates are confirmed by the exact similarity of their sets, first each text's pair with the
    smallest similar partner, then only pairs that these links leave in different components.
@@ -33,6 +35,8 @@ HASHES, ORDERS = 64, 16
 MIN_DEPTH = 4
 #: How far a text looks back in its region, and after how many similar predecessors it stops.
 LOOK_BACK, PARTNERS = 64, 8
+#: Anchors of each region with more rows than ``PARTNERS``, chosen anew for every batch of rows.
+ANCHORS = 8
 #: Standard deviations by which the estimated similarity of candidates may fall short.
 SLACK = 4.0
 _FACTORS = np.random.default_rng(7).integers(0, 1 << 63, HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -79,6 +83,23 @@ def signatures(docs: DataFrame, doc_id: str, text: str, width: int) -> DataFrame
     )
 
 
+def anchor_pairs(signed: np.ndarray, regions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pair all rows of large regions with the rows there whose signatures agree best with all others.
+
+    ``regions`` holds where each region of the sorted signatures starts, and the end of the last.
+    """
+    rows, anchors, columns = [np.empty(0, np.int64)], [np.empty(0, np.int64)], np.arange(HASHES) * 256
+    for start, end in zip(regions, regions[1:], strict=False):
+        if end - start > PARTNERS:
+            places = signed[start:end] + columns
+            agreement = np.bincount(places.ravel(), minlength=HASHES * 256)[places].sum(axis=1)
+            best = start + np.argsort(-agreement, kind="stable")[:ANCHORS]
+            rows.append(np.repeat(np.arange(start, end), len(best)))
+            anchors.append(np.tile(best, end - start))
+    one, two = np.concatenate(rows), np.concatenate(anchors)
+    return one[one != two], two[one != two]
+
+
 def forest_candidates(signed: DataFrame, threshold: float) -> DataFrame:
     """Pairs ``low`` < ``high`` of rows that are neighbours in an order and look similar, with ``alike`` of 64."""
     least_alike = int(HASHES * threshold - SLACK * (HASHES * threshold * (1 - threshold)) ** 0.5)
@@ -114,12 +135,16 @@ def forest_candidates(signed: DataFrame, threshold: float) -> DataFrame:
                 pairs.append((ids[rows[hit]], ids[rows[hit] - back], alike[hit]))
                 found[rows[hit]] += 1
                 rows = rows[found[rows] < PARTNERS]
-            if pairs:
-                one, two, alike = (np.concatenate(x) for x in zip(*pairs, strict=True))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.minimum(one, two)), pa.array(np.maximum(one, two)), pa.array(alike.astype(np.int32))],
-                    names=["low", "high", "alike"],
-                )
+            edges = np.flatnonzero((prefix[1:] != prefix[:-1]) | (tree[1:] != tree[:-1])) + 1
+            one, two = anchor_pairs(turned, np.concatenate([[0], edges, [len(prefix)]]))
+            alike = (turned[one] == turned[two]).sum(axis=1)
+            hit = alike >= least_alike
+            pairs.append((ids[one[hit]], ids[two[hit]], alike[hit]))
+            one, two, alike = (np.concatenate(x) for x in zip(*pairs, strict=True))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.minimum(one, two)), pa.array(np.maximum(one, two)), pa.array(alike.astype(np.int32))],
+                names=["low", "high", "alike"],
+            )
 
     return (
         trees.repartitionByRange("prefix", "turned", "id")

@@ -62,6 +62,34 @@ def test_near_duplicate_classes(spark, width):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"], r["kept"]) for r in got} == {n: (len(sets[n]), root[n], root[n] == n) for n in sets}
 
 
+def test_texts_at_the_edge_of_a_crowd_are_linked(spark):
+    rng = random.Random(9)
+    base = [f"w{n}" for n in range(120)]
+    texts = []
+    for n in range(1500):
+        copy = list(base)
+        for place in rng.sample(range(len(copy)), rng.choice([0, 1, 2, 5, 8, 9, 10, 11, 12])):
+            copy[place] = f"x{n}-{place}"
+        texts.append(copy)
+    sets = [{*zip(t, t[1:])} for t in texts]
+    root = list(range(len(sets)))  # a forest over the texts, with the smallest on top
+
+    def top(n: int) -> int:
+        while root[n] != n:
+            n = root[n]
+        return n
+
+    for a in range(len(sets)):
+        for b in range(a):
+            both = len(sets[a] & sets[b])
+            if 100 * both >= 80 * (len(sets[a]) + len(sets[b]) - both):
+                low, high = sorted((top(a), top(b)))
+                root[high] = low
+    df = spark.createDataFrame([(n, " ".join(t)) for n, t in enumerate(texts)], "doc_id long, text string")
+    got = {r["doc_id"]: r["component_id"] for r in near_duplicate_classes(df, width=2).collect()}
+    assert got == {n: top(n) for n in range(len(texts))} and len(set(got.values())) > 1
+
+
 def test_empty_table_and_null_ids(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert exact_duplicate_groups(empty).count() == near_duplicate_classes(empty).count() == 0
