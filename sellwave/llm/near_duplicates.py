@@ -185,7 +185,8 @@ def near_duplicate_classes(
 
     Returns the id column, ``n_shingles``, ``component_id`` and ``kept``, which holds for one row of
     each class.  Texts are linked if their shingle sets have a Jaccard similarity of ``percent`` in
-    a hundred or more.  A null, empty or blank text has no shingles and is linked with nothing.
+    a hundred or more.  Every link is exact, but candidates are found by hashing, so a link barely above
+    the threshold can be missed.  A null, empty or blank text has no shingles and is linked with nothing.
     Rows that repeat an id are one node; all come back.  A row with a null id stays by itself, with a null class.  Other columns are ignored.
     """
     signed = materialize(signatures(docs, doc_id, text, width), "signatures")
