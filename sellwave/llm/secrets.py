@@ -3,7 +3,7 @@
 Passwords and keys in assignments, cloud access keys and long hexadecimal strings are found by
 pattern.  Any other long token is tested: its encoding is inferred, and three tests ask whether its
 characters could come from writing, numbering or another regular source.  Their p-values are
-combined, and a false discovery rate is kept over all tokens of the corpus, in classes of length,
+combined, unless a token is further from random than drawn tokens of its length ever are, and a false discovery rate is kept over all tokens of the corpus, in classes of length,
 since short tokens carry less evidence.
 """
 
@@ -34,6 +34,8 @@ ENCODINGS = (_DIGITS + "abcdef", _DIGITS + "ABCDEF", _UPPER + "234567", _UPPER +
 #: Chance that two characters of writing agree, the part of neighbours in it that differ in class
 #: (lower case, upper case, digit, other), and the serial correlation of numbering and sequences.
 AGREE, CHANGE, SERIAL = 0.09, 0.15, 0.5
+#: Standard deviations from what drawn tokens give on average, beyond which a token was not drawn.
+FARTHEST = 3.5
 #: Shortest token that is tested, and the lowest length of each further class.
 CLASSES = (20, 32, 48, 96)
 #: Decimal places of p to which the corpus-wide counts go; smaller values count as this small.
@@ -63,6 +65,10 @@ def _below(z: float) -> float:
     return max(0.5 * erfc(-z / sqrt(2)), 1e-300)
 
 
+def _kind(character: str) -> int:
+    return 0 if character.islower() else 1 if character.isupper() else 2 if character.isdigit() else 3
+
+
 def randomness(token: bytes) -> float:
     """A p-value for the hypothesis that a token is written or counted, not drawn at random."""
     text = token.decode("ascii").rstrip("=")
@@ -75,16 +81,21 @@ def randomness(token: bytes) -> float:
     uneven = ((counts - n / k) ** 2).sum() * k / n
     excess = n * max(k * AGREE - 1, 1.0)
     uniformity = _below((uneven - (k - 1 + excess)) / sqrt(2 * (k - 1) + 4 * excess))
-    kinds = [0 if c.islower() else 1 if c.isupper() else 2 if c.isdigit() else 3 for c in text]
+    kinds = [_kind(c) for c in text]
     changes = sum(a != b for a, b in zip(kinds, kinds[1:], strict=False))
     runs = _below(-(changes - 0.5 - (n - 1) * CHANGE) / sqrt((n - 1) * CHANGE * (1 - CHANGE)))
     spread = codes - codes.mean()
     correlation = abs((spread[1:] * spread[:-1]).sum() / max((spread**2).sum(), 1e-9))
     serial = _below((correlation - SERIAL) * sqrt(n))
-    tests = (uniformity, runs, serial)
-    if max(tests) > 0.05:  # no test may speak for a regular source
+    change = 1 - sum((sum(_kind(c) == kind for c in alphabet) / k) ** 2 for kind in range(4))
+    distances = (
+        (uneven - (k - 1)) / sqrt(2 * (k - 1)),
+        ((n - 1) * change - changes) / sqrt((n - 1) * change * (1 - change)),
+        correlation * sqrt(n),
+    )
+    if max(distances) > FARTHEST:
         return 1.0
-    half = -sum(map(log, tests))  # Fisher's method
+    half = -sum(map(log, (uniformity, runs, serial)))  # Fisher's method
     return exp(-half) * (1 + half + half * half / 2)
 
 
@@ -104,7 +115,7 @@ _SPAN = "struct<start:long,kind:int,end:long,p:double,length_class:int>"
 def secret_candidates(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     """``id``, ``spans`` and ``tested`` of every row.
 
-    Spans are those found by pattern, and tokens apart from them that no single test rules out;
+    Spans are those found by pattern, and tokens apart from them that may have been drawn at random;
     ``tested`` is the number of all tested tokens in each class of length.
     """
 
