@@ -23,7 +23,8 @@ ROW, SCORE = "_row", "_toxicity"
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
-    return docs.withColumn(ROW, F.monotonically_increasing_id())
+    """The documents with row numbers, written once: computed anew, the numbers could name other rows."""
+    return materialize(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered-documents")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

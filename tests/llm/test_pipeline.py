@@ -14,3 +14,16 @@ def test_stages_follow_each_other(spark, odd_dir):
         rows.append(docs.count())
     assert rows[0] > rows[1] > rows[2] >= rows[3] > 0
     assert corpus_pipeline.STAGES[-1][1](spark, docs, odd_dir).count() == rows[-1]
+
+
+def test_row_numbers_stay_when_files_are_packed_anew(spark, scratch_dir):
+    spark.range(1000).repartition(8).write.parquet(f"{scratch_dir}/docs")
+    rows = corpus_pipeline._numbered(spark.read.parquet(f"{scratch_dir}/docs"))
+    numbers = lambda: {r["id"]: r[corpus_pipeline.ROW] for r in rows.select("*").collect()}
+    before, name = numbers(), "spark.sql.files.maxPartitionBytes"
+    packed = spark.conf.get(name)
+    spark.conf.set(name, "1k")
+    try:
+        assert numbers() == before
+    finally:
+        spark.conf.set(name, packed)
