@@ -12,6 +12,9 @@
    The orders are range-partitioned, which splits a region of any size over many tasks.
 3. Candidates are confirmed by the exact similarity of their sets, first each text's pair with the
    smallest similar partner, then only pairs that these links leave in different components.
+4. A text in a dense region may have stopped before it met a partner.  So every region that still holds
+   several components is searched whole: all its texts outside its largest component meet all texts
+   of other components.  Members of the largest one need not meet each other.
 """
 
 from __future__ import annotations
@@ -100,9 +103,14 @@ def anchor_pairs(signed: np.ndarray, regions: np.ndarray) -> tuple[np.ndarray, n
     return one[one != two], two[one != two]
 
 
+def _least_alike(threshold: float) -> int:
+    """Equal hashes from which on two texts look similar."""
+    return int(HASHES * threshold - SLACK * (HASHES * threshold * (1 - threshold)) ** 0.5)
+
+
 def forest_candidates(signed: DataFrame, threshold: float) -> DataFrame:
     """Pairs ``low`` < ``high`` of rows that are neighbours in an order and look similar, with ``alike`` of 64."""
-    least_alike = int(HASHES * threshold - SLACK * (HASHES * threshold * (1 - threshold)) ** 0.5)
+    least_alike = _least_alike(threshold)
     step = HASHES // ORDERS
     trees = signed.select("id", "signature", F.posexplode("prefixes").alias("tree", "prefix"))
     turn = F.col("tree") * step
@@ -155,6 +163,36 @@ def forest_candidates(signed: DataFrame, threshold: float) -> DataFrame:
     )
 
 
+def unseen_pairs(signed: DataFrame, parts: DataFrame, threshold: float) -> DataFrame:
+    """All pairs ``low`` < ``high`` that share a region, look similar and are in different components."""
+    least_alike = _least_alike(threshold)
+    trees = (
+        signed.join(parts.select(F.col("node").alias("id"), "component"), "id", "left")
+        .select("id", "signature", F.coalesce("component", "id").alias("part"), F.explode("prefixes").alias("prefix"))
+    )
+    mixed = (
+        trees.groupBy("prefix", "part").agg(F.count("*").alias("texts"))
+        .groupBy("prefix").agg(F.max(F.struct("texts", "part"))["part"].alias("largest"), F.count("*").alias("parts"))
+        .where(F.col("parts") > 1).select("prefix", "largest")
+    )
+    region = materialize(trees.join(mixed, "prefix"), "mixed-regions")
+    side = lambda n: region.select("prefix", *(F.col(c).alias(f"{c}_{n}") for c in ("id", "signature", "part", "largest")))
+    met = (
+        side(1).where("part_1 != largest_1").join(side(2), "prefix")
+        .where("part_1 != part_2 and (part_2 = largest_2 or id_1 < id_2)")
+        .select("id_1", "id_2", "signature_1", "signature_2")
+    )
+
+    def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            one, two = (binary_column(batch.column(f"signature_{n}"))[0].reshape(-1, HASHES) for n in (1, 2))
+            hit = (one == two).sum(axis=1) >= least_alike
+            a, b = (batch.column(f"id_{n}").to_numpy()[hit] for n in (1, 2))
+            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["low", "high"])
+
+    return met.mapInArrow(similar, "low long, high long").distinct()
+
+
 def shingle_sets(docs: DataFrame, doc_id: str, text: str, width: int) -> DataFrame:
     """The distinct shingle hashes of every row, as ``id`` and ``shingles``."""
 
@@ -196,12 +234,13 @@ def near_duplicate_classes(
         linkable.groupBy("set_digest").agg(F.min(F.struct("id", "signature", "prefixes")).alias("first")), "set-classes"
     )
     candidates = materialize(forest_candidates(classes.select("first.*"), percent / 100), "candidates")
-    nodes = candidates.select(F.explode(F.array("low", "high")).alias("id")).distinct()
-    sets = materialize(
-        shingle_sets(possibly_in(docs, F.col(doc_id).cast("long"), nodes, F.col("id")), doc_id, text, width)
-        .dropDuplicates(["id"]),
-        "shingle-sets",
-    )
+
+    def sets_of(pairs: DataFrame) -> DataFrame:
+        nodes = pairs.select(F.explode(F.array("low", "high")).alias("id")).distinct()
+        near = possibly_in(docs, F.col(doc_id).cast("long"), nodes, F.col("id"))
+        return materialize(shingle_sets(near, doc_id, text, width).dropDuplicates(["id"]), "shingle-sets")
+
+    sets = sets_of(candidates)
     # Pairs that are very likely to hold come first, so that few are left for the second step.
     sure = (F.col("alike") < HASHES * (percent + 100) / 200).cast("int")
     first = candidates.groupBy("high").agg(F.min(F.struct(sure.alias("doubtful"), "low")).alias("best"))
@@ -215,6 +254,12 @@ def near_duplicate_classes(
     )
     rest = confirmed(apart.select("low", "high"), sets, percent)
     whole = connected_components(links.unionByName(rest), "low", "high")
+    unseen = materialize(
+        unseen_pairs(classes.select("first.*"), whole, percent / 100).join(candidates, ["low", "high"], "left_anti"), "unseen-pairs"
+    )
+    if not unseen.isEmpty():
+        more = confirmed(unseen, sets_of(unseen), percent)
+        whole = connected_components(whole.select(F.col("component").alias("low"), F.col("node").alias("high")).unionByName(more), "low", "high")
     named = (
         classes.select("set_digest", F.col("first.id").alias("node"))
         .join(whole, "node", "left")

@@ -90,6 +90,20 @@ def test_texts_at_the_edge_of_a_crowd_are_linked(spark):
     assert got == {n: top(n) for n in range(len(texts))} and len(set(got.values())) > 1
 
 
+def test_pairs_within_a_crowd_of_merely_similar_texts_are_linked(spark):
+    rng = random.Random(3)
+
+    def changed(words: list[str], places: int, mark: str) -> list[str]:
+        chosen = rng.sample(range(len(words)), places)
+        return [f"{mark}-{n}" if n in chosen else word for n, word in enumerate(words)]
+
+    crowd = [changed([f"w{i}" for i in range(100)], 5, f"x{n}") for n in range(1500)]
+    texts = crowd + [changed(crowd[n], 4, f"y{n}") for n in range(500)]
+    df = spark.createDataFrame([(n, " ".join(t)) for n, t in enumerate(texts)], "doc_id long, text string")
+    got = {r["doc_id"]: r["component_id"] for r in near_duplicate_classes(df, width=2).collect()}
+    assert [n for n in range(500) if got[n] != got[1500 + n]] == [] and len(set(got.values())) > 1400
+
+
 def test_empty_table_and_null_ids(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert exact_duplicate_groups(empty).count() == near_duplicate_classes(empty).count() == 0
