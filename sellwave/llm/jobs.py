@@ -19,6 +19,7 @@ from sellwave.llm.exact_duplicates import exact_duplicate_groups
 from sellwave.llm.licenses import find_licenses
 from sellwave.llm.mixing import mixture_copies
 from sellwave.llm.near_duplicates import near_duplicate_classes
+from sellwave.llm.quality import quality_scores, train_quality
 from sellwave.llm.secrets import KINDS, find_secrets
 from sellwave.llm.sentence_pieces import Vocabulary, encode_texts, model_path
 from sellwave.llm.shards import balanced_shards
@@ -30,6 +31,8 @@ SHARDS = 24
 MIX_WEIGHTS, MIX_PERCENT = (3, 1, 2), 150
 #: Score from which on a text counts as toxic.
 TOXIC_FROM = 0.7
+#: Score from which on a text is good enough to keep.
+GOOD_FROM = 0.3
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -98,6 +101,19 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quality score for every document, and whether it is good enough to keep.
+
+    One in five documents is kept from training, for measuring what the model learned.
+    """
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    unseen = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    model = train_quality(docs, table(spark, data_dir, "labels").where(~unseen))
+    return quality_scores(docs, model).select(
+        "doc_id", unseen.alias("held_out"), "score", (F.col("score") >= GOOD_FROM).cast("int").alias("predicted")
+    )
+
+
 def exact_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact-duplicate group of every document, and which document of it stays."""
     return exact_duplicate_groups(table(spark, data_dir, "documents"))
