@@ -19,6 +19,7 @@ from sellwave.llm.exact_duplicates import exact_duplicate_groups
 from sellwave.llm.licenses import find_licenses
 from sellwave.llm.mixing import mixture_copies
 from sellwave.llm.near_duplicates import near_duplicate_classes
+from sellwave.llm.periodic_runs import find_periodic_runs
 from sellwave.llm.quality import quality_scores, train_quality
 from sellwave.llm.secrets import KINDS, find_secrets
 from sellwave.llm.sentence_pieces import Vocabulary, encode_texts, model_path
@@ -156,6 +157,29 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
     )
 
 
+def periodic_run_digests(docs: DataFrame) -> DataFrame:
+    """Per document, its number of periodic runs, the one repeated most often, and digests of all runs and of the text without them.
+
+    The run repeated most often has the greatest length over period; of several, the first and then the shortest period counts.
+    """
+    best = F.reduce(
+        "runs",
+        F.lit(None).cast("struct<start: long, length: long, period: long>"),
+        # Compared as whole numbers: length / period could round.
+        lambda top, run: F.when(top.isNull() | (run["length"] * top["period"] > top["length"] * run["period"]), run).otherwise(top),
+    )
+    lines = F.transform("runs", lambda run: F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n")))
+    return (
+        find_periodic_runs(docs)
+        .select("doc_id", F.size("runs").cast("long").alias("n_runs"), best.alias("best"), F.array_join(lines, "").alias("lines"), "collapsed")
+        .select(
+            "doc_id", "n_runs", "best.*",
+            F.floor(F.lit(1000) * F.col("best.length") / F.col("best.period")).cast("long").alias("exponent_milli"),
+            F.sha2("lines", 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"),
+        )
+    )
+
+
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document a mix of all sources takes, repeats counted."""
     copies = mixture_copies(table(spark, data_dir, "documents"), "doc_id", "source", word_count("text"), MIX_WEIGHTS, MIX_PERCENT)
