@@ -14,7 +14,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sellwave.llm.arrow import pieces
 from sellwave.llm.chat import format_conversations, parsed_turns, unescaped
+from sellwave.llm.conversation_repair import CUT, DELETE, EDITS, INSERT, REROLE, repaired_turns
 from sellwave.llm.exact_duplicates import exact_duplicate_groups
 from sellwave.llm.licenses import find_licenses
 from sellwave.llm.mixing import mixture_copies
@@ -180,6 +182,66 @@ def periodic_run_digests(docs: DataFrame) -> DataFrame:
     )
 
 
+class _RepairReport:
+    """What is wrong with one conversation and how it is repaired, gathered row by row in order."""
+
+    _COSTS = {"u": INSERT, "a": INSERT, "K": 0, "D": DELETE, "U": REROLE, "A": REROLE}
+
+    def __init__(self, conversation: int | None) -> None:
+        self.conversation, self.turns, self.faults = conversation, [], {"blank": 0, "duplicate": 0, "truncated": 0}
+        self.illegal = self.cost = self.distinct = 0
+        self.before, self.audit, self.digest, self.joint = None, [], sha256(), b""
+
+    def add(self, turn: int | None, role: str, text: str, fault: str | None, edits: str) -> None:
+        if turn is not None:
+            self.distinct += not self.turns or self.turns[-1] != turn
+            self.turns = [*self.turns[:1], turn]
+        if fault:
+            self.faults[fault] += 1
+        self.illegal += self.before is not None and self.before + role[:1] not in ("su", "ua", "au")
+        self.before = role[:1]
+        self.cost += sum(map(self._COSTS.__getitem__, edits)) + CUT * (fault == "truncated" and "D" not in edits)
+        for edit in edits:
+            self.audit.append(EDITS[edit])
+            if edit != "D":
+                said = role if edit == "K" else "user" if edit in "uU" else "assistant"
+                self.digest.update(self.joint + f"{said}:{'' if edit in 'ua' else text}".encode())
+                self.joint = b"\n"
+
+    def row(self) -> tuple:
+        gaps = self.turns[-1] - self.turns[0] + 1 - self.distinct if self.turns else 0
+        return self.conversation, gaps, *self.faults.values(), self.illegal, self.cost, "".join(self.audit), self.digest.hexdigest()
+
+
+def conversation_repair_digests(turns: DataFrame) -> DataFrame:
+    """Per conversation, counts of its faults, the cost and letters of the cheapest repair, and a digest of the repaired text.
+
+    A digest must read its text in order, so each conversation passes through one task here, a few rows at a time.
+    """
+    names = ("conv_id", "gaps", "blank", "duplicate", "truncated", "illegal", "cost", "audit", "repaired_sha256")
+    kinds = (pa.int64(),) * 7 + (pa.string(),) * 2
+    schema = pa.schema(list(zip(names, kinds, strict=True)))
+
+    def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        now, done = None, []
+        for batch in pieces(batches, "text"):
+            for conversation, *row in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+                if now is None or now.conversation != conversation:
+                    done += [now.row()] if now else []
+                    now = _RepairReport(conversation)
+                now.add(*row)
+            yield pa.RecordBatch.from_pylist([dict(zip(names, row, strict=True)) for row in done], schema=schema)
+            done = []
+        if now:
+            yield pa.RecordBatch.from_pylist([dict(zip(names, now.row(), strict=True))], schema=schema)
+
+    return (
+        repaired_turns(turns).repartition("conversation").sortWithinPartitions("conversation", "n")
+        .select("conversation", "turn", "role", "text", "fault", "edits")
+        .mapInArrow(report, ", ".join(f"{name} {'string' if kind == pa.string() else 'long'}" for name, kind in zip(names, kinds, strict=True)))
+    )
+
+
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document a mix of all sources takes, repeats counted."""
     copies = mixture_copies(table(spark, data_dir, "documents"), "doc_id", "source", word_count("text"), MIX_WEIGHTS, MIX_PERCENT)

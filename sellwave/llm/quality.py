@@ -14,6 +14,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -96,7 +97,7 @@ def train_quality(
     seen = sample.where("in_dictionary").select("good", F.explode(windows).alias("window")).where(F.octet_length("window") > 8).toArrow()
     dictionaries = []
     for label in (1, 0):
-        texts = seen.filter(pa.compute.equal(seen.column("good"), label)).column("window").to_pylist()
+        texts = seen.filter(pc.equal(seen.column("good"), label)).column("window").to_pylist()
         try:
             dictionaries.append(zstandard.train_dictionary(DICTIONARY_BYTES, sorted(texts)).as_bytes())
         except zstandard.ZstdError:
