@@ -160,24 +160,18 @@ def table_update_by_key(table: DataFrame, changes: DataFrame, key: str = "idx")
     return joined.select(F.col(key), *values)
 
 
-def apply_changes(table: DataFrame, changes: DataFrame, key: str = "idx") -> DataFrame:
-    """The table after applying inserts, updates and deletes one by one in request order.
+def _events(table: DataFrame, changes: DataFrame, key: str) -> DataFrame:
+    """What happens to each key: it is created once, and edits follow that name it while or after it exists.
 
-    A key's history starts when it is created (before the batch for existing rows, at the
-    insert for new ones).  Updates and deletes naming a key before it exists, or naming no
-    key at all, do nothing; a delete is final because new keys are never reused.  So a key
-    survives when no delete follows its creation, and takes the values of its last event.
-
-    Keys up to M exist before the batch, so their edits need no check; only edits naming a
-    key above M are matched with the insert that creates it.  The final step is a grouped
-    aggregate, combined map-side, so a key that receives a large share of all requests is
-    never gathered into one task.
+    A key is created before the batch for existing rows and at the insert for new ones; edits naming a key before
+    that, or naming no key at all, are left out.  Keys up to M exist before the batch, so their edits
+    need no check; only edits naming a key above M are matched with the insert that creates it.
     """
     reqs = requests(changes)
     top = largest_key(table, key)
     vals = F.struct(*CATALOG_VALUES).alias("_vals")
     existing = table.select(F.col(key), F.lit("create").alias("_kind"), _order(0).alias("_ord"), vals)
-    inserted = materialize(numbered_inserts(table, reqs, key, top), "numbered-inserts").select(F.col(key), F.lit("create").alias("_kind"), _order().alias("_ord"), vals)
+    inserted = numbered_inserts(table, reqs, key, top).select(F.col(key), F.lit("create").alias("_kind"), _order().alias("_ord"), vals)
     edits = reqs.where(F.col("op").isin("update", "delete") & F.col(key).isNotNull()).select(
         F.col(key), F.col("op").alias("_kind"), _order().alias("_ord"), vals
     )
@@ -185,8 +179,17 @@ def apply_changes(table: DataFrame, changes: DataFrame, key: str = "idx") -> Dat
     born = inserted.select(F.col(key).alias("_bk"), F.col("_ord").alias("_born"))
     new_keys = edits.where(F.col(key) > F.lit(top))
     after_birth = new_keys.join(born, new_keys[key] == born["_bk"], "inner").where(F.col("_ord") >= F.col("_born"))
-    events = existing.unionByName(inserted).unionByName(old_keys).unionByName(after_birth.drop("_bk", "_born"))
-    final = events.groupBy(key).agg(
+    return existing.unionByName(inserted).unionByName(old_keys).unionByName(after_birth.drop("_bk", "_born"))
+
+
+def apply_changes(table: DataFrame, changes: DataFrame, key: str = "idx") -> DataFrame:
+    """The table after applying inserts, updates and deletes one by one in request order.
+
+    A delete is final because new keys are never reused.  So a key survives when no delete follows its
+    creation, and takes the values of its last event.  The final step is a grouped aggregate, combined
+    map-side, so a key that receives a large share of all requests is never gathered into one task.
+    """
+    final = _events(table, changes, key).groupBy(key).agg(
         F.max(F.when(F.col("_kind") == "create", 1).otherwise(0)).alias("_created"),
         F.max(F.when(F.col("_kind") == "delete", 1).otherwise(0)).alias("_deleted"),
         F.max_by(F.col("_vals"), F.when(F.col("_kind") != "delete", F.col("_ord"))).alias("_vals"),
@@ -195,6 +198,33 @@ def apply_changes(table: DataFrame, changes: DataFrame, key: str = "idx") -> Dat
     return kept.select(F.col(key), *[F.col("_vals")[c].alias(c) for c in CATALOG_VALUES])
 
 
+def catalog_history(table: DataFrame, changes: DataFrame, key: str = "idx") -> DataFrame:
+    """Every version of every row with the time it was in force, from ``valid_from`` up to ``valid_to``.
+
+    ``valid_from`` is NULL for the state found in ``table`` and ``valid_to`` for the current state.  Every update starts
+    a version, and versions replaced at the very time they began are left out.  The current versions
+    are what :func:`apply_changes` returns.
+
+    A version ends where the next event of its key begins.  The events of changed keys are numbered in the order of key
+    and time, so the next event is the one with the next number, and a key that changes very often is
+    spread over many tasks.  Rows that no request names skip all that.
+    """
+    events = _events(table, changes, key)
+    lives = events.groupBy(key).agg(
+        F.count(F.when(F.col("_kind") == "create", 1)).alias("_created"),
+        F.count(F.lit(1)).alias("_events"),
+        F.min(F.when(F.col("_kind") == "delete", F.col("_ord"))).alias("_end"),
+    )
+    alive = events.join(lives, key).where((F.col("_created") == 1) & (F.col("_end").isNull() | (F.col("_ord") <= F.col("_end"))))
+    columns = [key, "_kind", F.col("_ord.t").alias("valid_from"), F.col("_ord.c").alias("_change"), *[F.col("_vals")[c].alias(c) for c in CATALOG_VALUES]]
+    single = alive.where(F.col("_events") == 1).select(*columns).withColumn("valid_to", F.lit(None).cast("timestamp"))
+    numbered = sequence_numbers(alive.where(F.col("_events") > 1).select(*columns), [key, "valid_from", "_change"], "_n")
+    following = numbered.select((F.col("_n") - 1).alias("_n"), F.col(key).alias("_next_key"), F.col("valid_from").alias("_next_from"))
+    several = numbered.join(following, "_n", "left").withColumn("valid_to", F.when(F.col("_next_key") == F.col(key), F.col("_next_from")))
+    versions = single.unionByName(several.select(*single.columns)).where("_kind != 'delete'")
+    return versions.where("valid_from is null or valid_to is null or valid_from != valid_to").select(*CATALOG_COLUMNS, "valid_from", "valid_to")
+
+
 def numbers_null_as_zero(df: DataFrame) -> DataFrame:
     """Read missing numbers as zero, as a record mapper with primitive fields does."""
     cols = []

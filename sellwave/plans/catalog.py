@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sellwave.operators import catalog as C
 from sellwave.schema import CATALOG_SCHEMA
-from sellwave.session import work_dir
+from sellwave.session import published_dir, work_dir
 from sellwave.sources.files import export_single_csv, read_csv_typed
 from sellwave.sources.keyed import create_table, read_keyed
-from sellwave.sources.tables import publish_parquet, read_table
+from sellwave.sources.tables import publish_parquet, read_table, table_path
 
 # Name searched for by the exact-match job.
 FILTER_NAME = "Norvik Refrigerator Max 512"
@@ -153,10 +153,45 @@ def catalog_change_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_parquet(out, work_dir(spark, "catalog-version"))
 
 
+def catalog_history_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return C.catalog_history(_catalog(spark, data_dir), _changes(spark, data_dir))
+
+
+def catalog_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every past and present version of each catalog row with the time it was in force; the history table is replaced."""
+    inputs = [table_path(data_dir, name) for name in ("item_catalog", "catalog_changes")]
+    return publish_parquet(catalog_history_rows(spark, data_dir), published_dir(spark, "catalog-history"), inputs=inputs)
+
+
+_VALUES = "name, item_code, group_code, unit_price, pack_size, launch_yearweek, status"
+
+CATALOG_HISTORY_SQL = f"""
+WITH inserts AS (
+  SELECT (SELECT coalesce(max(idx), 0) FROM item_catalog) + row_number() OVER (ORDER BY changed_at, change_id) AS idx,
+         changed_at, change_id, 'insert' AS op, {_VALUES}
+  FROM {_REQUESTS} WHERE lower(op) = 'insert'),
+events AS (
+  SELECT idx, NULL AS changed_at, NULL AS change_id, 'insert' AS op, {_VALUES} FROM item_catalog
+  UNION ALL SELECT * FROM inserts
+  UNION ALL SELECT idx, changed_at, change_id, lower(op), {_VALUES} FROM {_REQUESTS} WHERE lower(op) != 'insert' AND idx IS NOT NULL),
+born AS (
+  SELECT * FROM events
+  QUALIFY count(*) FILTER (op = 'insert') OVER (PARTITION BY idx ORDER BY changed_at NULLS FIRST, change_id NULLS FIRST) > 0),
+alive AS (
+  SELECT * FROM born
+  QUALIFY coalesce(count(*) FILTER (op = 'delete') OVER (
+    PARTITION BY idx ORDER BY changed_at NULLS FIRST, change_id NULLS FIRST ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) = 0),
+versions AS (
+  SELECT *, lead(changed_at) OVER (PARTITION BY idx ORDER BY changed_at NULLS FIRST, change_id NULLS FIRST) AS valid_to FROM alive)
+SELECT idx, {_VALUES}, changed_at AS valid_from, valid_to FROM versions
+WHERE op != 'delete' AND (changed_at IS NULL OR valid_to IS NULL OR changed_at != valid_to)
+"""
+
+
 def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The catalog written as one CSV part file with a header, then read back typed."""
+    """The catalog written as one CSV part file with a header, replacing the last export, then read back typed."""
     catalog = _catalog(spark, data_dir)
-    path = work_dir(spark, "catalog-csv")
+    path = published_dir(spark, "catalog-csv")
     export_single_csv(catalog, path)
     return read_csv_typed(spark, path, catalog.schema)
 

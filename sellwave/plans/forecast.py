@@ -26,8 +26,8 @@ from sellwave.plans.base import (
     staged_sales,
     typed_sales,
 )
-from sellwave.session import materialize, work_dir
-from sellwave.sources.tables import publish_parquet
+from sellwave.session import materialize, published_dir
+from sellwave.sources.tables import publish_parquet, table_path
 
 LOOKBACK = 4
 HORIZON = 4
@@ -127,7 +127,7 @@ def forecast_result_table(spark: SparkSession, data_dir: str) -> DataFrame:
     baselined = FC.seasonal_baseline(FC.attach_profile(f.leveled_flat(), f.profile()), f.latest)
     seasonal = FC.seasonal_forecast(baselined, f.latest, keep=["level"])
     table = FC.forecast_result_table(seasonal, segment_stats(f.hist), f.latest)
-    return publish_parquet(table, work_dir(spark, "forecast-result-table"))
+    return publish_parquet(table, published_dir(spark, "forecast-result-table"), inputs=[table_path(data_dir, "sell_out_weekly")])
 
 
 def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sellwave.plans.base import SALES_LINEAGE_SQL
 from sellwave.schema import LINEAGE, RAW_SALES_SCHEMA, SALES
-from sellwave.session import work_dir
+from sellwave.session import published_dir
 from sellwave.sources.files import read_csv_text
 from sellwave.sources.sales import sales_quarantine, sales_with_lineage
 from sellwave.sources.tables import publish_parquet, read_table
@@ -34,8 +34,8 @@ def ingest(raw: DataFrame, sales_path: str, quarantine_path: str) -> tuple[DataF
 
 
 def sales_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed sales table with load lineage, after quarantining invalid rows."""
-    root = work_dir(spark, "sales-ingest")
+    """The typed sales table with load lineage, after quarantining invalid rows; both tables are replaced."""
+    root = published_dir(spark, "sales-ingest")
     typed, _ = ingest(read_table(spark, data_dir, "sell_out_weekly"), f"{root}/sales", f"{root}/quarantine")
     return typed
 

@@ -8,7 +8,7 @@ from sellwave.operators import seasonality as Z
 from sellwave.operators.series import history
 from sellwave.plans.base import HISTORY_SQL, PROFILE_COLS_SQL, SALES_COLS_SQL, SEGMENT_COLS_SQL, history_rows, staged_sales
 from sellwave.plans.history import SLICE_KEY
-from sellwave.session import work_dir
+from sellwave.session import published_dir, work_dir
 from sellwave.sources.files import export_single_csv, read_csv_typed
 from sellwave.sources.tables import publish_parquet
 
@@ -101,9 +101,9 @@ WHERE regionSeg1 = 'US' AND productSeg2 = 'REF' AND regionSeg2 = 'RT-US-01' AND
 
 
 def profile_slice_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same profile slice delivered as one CSV file with a header, read back."""
+    """The same profile slice delivered as one CSV file with a header, replacing the last delivery, read back."""
     sliced = profile_slice(spark, data_dir)
-    path = work_dir(spark, "profile-slice")
+    path = published_dir(spark, "profile-slice")
     export_single_csv(sliced, path)
     return read_csv_typed(spark, path, sliced.schema)
 

@@ -34,6 +34,12 @@ def work_dir(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/sellwave/{job}-{uuid.uuid4().hex}"
 
 
+def published_dir(spark: SparkSession, table: str) -> str:
+    """The folder that holds the latest version of a published table; each run of its job replaces it."""
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    return f"{(configured or checkpoint_root(spark)).rstrip('/')}/sellwave/published/{table}"
+
+
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet to a new folder under the shared work folder and read it back.
 

@@ -50,6 +50,49 @@ def test_apply_changes_matches_brute_force(spark, folder):
     assert _as_dict(C.apply_changes(catalog, changes)) == expected
 
 
+def brute_force_history(catalog_rows, change_rows):
+    """All versions ``(idx, values, valid_from, valid_to)``, kept while applying the requests one at a time."""
+    current = {r["idx"]: (tuple(r[c] for c in CATALOG_VALUES), None) for r in catalog_rows}
+    top, done, inserts = max(current, default=0), [], 0
+    for r in sorted({r["change_id"]: r for r in change_rows}.values(), key=lambda r: (r["changed_at"], r["change_id"])):
+        op, idx, values = r["op"].lower(), r["idx"], tuple(r[c] for c in CATALOG_VALUES)
+        if op == "insert":
+            inserts += 1
+            idx = top + inserts
+        elif idx not in current:
+            continue
+        else:
+            done.append((idx, *current.pop(idx), r["changed_at"]))
+        if op != "delete":
+            current[idx] = (values, r["changed_at"])
+    versions = done + [(idx, *version, None) for idx, version in current.items()]
+    return {v for v in versions if v[2] is None or v[2] != v[3]}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_history_keeps_every_version(spark, folder):
+    import os
+
+    d = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    catalog, changes = read_table(spark, d, "item_catalog"), read_table(spark, d, "catalog_changes")
+    rows = C.catalog_history(catalog, changes).collect()
+    got = [(r["idx"], tuple(r[c] for c in CATALOG_VALUES), r["valid_from"], r["valid_to"]) for r in rows]
+    assert len(got) == len(set(got)) and set(got) == brute_force_history(catalog.collect(), changes.collect())
+    assert {v[0]: v[1] for v in got if v[3] is None} == _as_dict(C.apply_changes(catalog, changes))
+
+
+def test_history_of_a_key_that_changes_very_often(spark):
+    catalog = spark.createDataFrame([(1, "v0", "X", "G", 1.0, 1, 202001, "active"), (2, "b", "Y", "G", 1.0, 1, 202001, "active")], CATALOG_SCHEMA)
+    changes = spark.range(1, 20_001).select(
+        F.col("id").alias("change_id"), F.timestamp_seconds(F.floor(F.col("id") / 2)).alias("changed_at"), F.lit("update").alias("op"), F.lit(1).cast("long").alias("idx"),
+        F.concat(F.lit("v"), "id").alias("name"), *[F.lit(v).alias(c) for c, v in zip(CATALOG_VALUES[1:], ["X", "G", 2.0, 1, 202001, "active"])],
+    )
+    rows = sorted(C.catalog_history(catalog, changes).where("idx = 1").collect(), key=lambda r: (r["valid_from"] is not None, r["valid_from"]))
+    # Two requests share each second but the first, so every other version was never in force.
+    assert [r["name"] for r in rows] == ["v0"] + [f"v{n}" for n in range(1, 20_000, 2)] + ["v20000"]
+    assert all(a["valid_to"] == b["valid_from"] for a, b in zip(rows, rows[1:]))
+
+
 def _ts(day):
     return dt.datetime(2024, 1, day, 12, 0, 0)
 

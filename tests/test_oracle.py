@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from sellwave.plans import catalog, forecast, history, ingest, quality, refresh, seasonality
+from sellwave.plans import catalog, clean, forecast, history, ingest, quality, refresh, seasonality
 
 from .oracle import assert_same, duck
 
@@ -60,6 +60,10 @@ CASES = [
     (catalog.table_update_by_key, catalog.TABLE_UPDATE_BY_KEY_SQL),
     (catalog.table_delete_by_key, catalog.TABLE_DELETE_BY_KEY_SQL),
     (catalog.csv_export, catalog.CSV_EXPORT_SQL),
+    (catalog.catalog_history, catalog.CATALOG_HISTORY_SQL),
+    (clean.clean_sales_table, clean.CLEAN_SALES_TABLE_SQL),
+    (clean.sales_revenue, clean.SALES_REVENUE_SQL),
+    (clean.delivery_completeness, clean.DELIVERY_COMPLETENESS_SQL),
     (quality.duplicate_sales_rows, quality.DUPLICATE_SALES_ROWS_SQL),
     (quality.restated_weeks, quality.RESTATED_WEEKS_SQL),
     (quality.late_sales_rows, quality.LATE_SALES_ROWS_SQL),
