@@ -37,6 +37,11 @@ def series_span(sales: DataFrame, keys: list[str] = SERIES) -> DataFrame:
     )
 
 
+def series_span_ends(sales: DataFrame, keys: list[str] = SERIES) -> DataFrame:
+    """First and last week of each series."""
+    return sales.groupBy(*keys).agg(F.min("yearweek").alias("first_yearweek"), F.max("yearweek").alias("last_yearweek"))
+
+
 def week_spine(span: DataFrame, keys: list[str] = SERIES) -> DataFrame:
     """Every ISO week from each series' first to its last week, inclusive."""
     ordinals = F.sequence(week_ordinal("first_yearweek"), week_ordinal("last_yearweek"))

@@ -214,7 +214,7 @@ LEFT JOIN (SELECT {SEGMENT_COLS_SQL}, avg(qty) AS qty_mean FROM ({HISTORY_SQL})
 """
 
 
-def _cut_backtest_sql(origins: str) -> str:
+def backtest_sql(origins: str) -> str:
     """Brute force: cut the typed rows at each origin, rebuild the history, take the level."""
     cut = f"""SELECT t.*, o.origin FROM ({SALES_TYPED_SQL}) t,
               ({origins}) o WHERE t.yearweek <= o.origin"""
@@ -238,14 +238,14 @@ _ORIGIN_BACK = f"CAST(yearweek({monday_sql('latest_yearweek')} - CAST(7 * k AS I
 
 FORECAST_BACKTEST_SQL = f"""
 SELECT {SERIES_COLS_SQL}, yearweek, forecast, actual, abs_error
-FROM ({_cut_backtest_sql(f"SELECT {_ORIGIN_BACK} AS origin FROM ({LATEST_WEEK_SQL}), (SELECT 4 AS k)")})
+FROM ({backtest_sql(f"SELECT {_ORIGIN_BACK} AS origin FROM ({LATEST_WEEK_SQL}), (SELECT 4 AS k)")})
 """
 
 ROLLING_ORIGIN_BACKTEST_SQL = f"""
 SELECT origin AS origin_yearweek, CAST(step AS INTEGER) AS step, count(*) AS series_count,
        sum(abs_error) AS abs_error_sum, sum(actual) AS actual_sum,
        CASE WHEN sum(actual) = 0 THEN NULL ELSE sum(abs_error) / sum(actual) END AS wape
-FROM ({_cut_backtest_sql(f"SELECT {_ORIGIN_BACK} AS origin FROM ({LATEST_WEEK_SQL}), (SELECT unnest(range(4, 16)) AS k)")})
+FROM ({backtest_sql(f"SELECT {_ORIGIN_BACK} AS origin FROM ({LATEST_WEEK_SQL}), (SELECT unnest(range(4, 16)) AS k)")})
 GROUP BY ALL
 """
 
@@ -253,7 +253,7 @@ FORECAST_ACCURACY_BY_SEGMENT_SQL = f"""
 SELECT {SEGMENT_COLS_SQL}, origin AS origin_yearweek, CAST(step AS INTEGER) AS step, count(*) AS series_count,
        sum(abs_error) AS abs_error_sum, sum(actual) AS actual_sum,
        CASE WHEN sum(actual) = 0 THEN NULL ELSE sum(abs_error) / sum(actual) END AS wape
-FROM ({_cut_backtest_sql(f"SELECT {_ORIGIN_BACK} AS origin FROM ({LATEST_WEEK_SQL}), (SELECT unnest(range(4, 16)) AS k)")})
+FROM ({backtest_sql(f"SELECT {_ORIGIN_BACK} AS origin FROM ({LATEST_WEEK_SQL}), (SELECT unnest(range(4, 16)) AS k)")})
 GROUP BY ALL
 """
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from sellwave.plans import catalog, clean, forecast, history, ingest, quality, refresh, seasonality
+from sellwave.plans import catalog, clean, forecast, history, ingest, planning, quality, refresh, seasonality
 
 from .oracle import assert_same, duck
 
@@ -64,6 +64,10 @@ CASES = [
     (clean.clean_sales_table, clean.CLEAN_SALES_TABLE_SQL),
     (clean.sales_revenue, clean.SALES_REVENUE_SQL),
     (clean.delivery_completeness, clean.DELIVERY_COMPLETENESS_SQL),
+    (planning.seasonal_decomposition, planning.SEASONAL_DECOMPOSITION_SQL),
+    (planning.demand_plan_rollup, planning.DEMAND_PLAN_ROLLUP_SQL),
+    (planning.forecast_ranges, planning.FORECAST_RANGES_SQL),
+    (planning.best_method_forecast, planning.BEST_METHOD_FORECAST_SQL),
     (quality.duplicate_sales_rows, quality.DUPLICATE_SALES_ROWS_SQL),
     (quality.restated_weeks, quality.RESTATED_WEEKS_SQL),
     (quality.late_sales_rows, quality.LATE_SALES_ROWS_SQL),
