@@ -12,9 +12,9 @@
    The orders are range-partitioned, which splits a region of any size over many tasks.
 3. Candidates are confirmed by the exact similarity of their sets, first each text's pair with the
    smallest similar partner, then only pairs that these links leave in different components.
-4. A text in a dense region may have stopped before it met a partner.  So every region that still holds
-   several components is searched whole: all its texts outside its largest component meet all texts
-   of other components.  Members of the largest one need not meet each other.
+4. A text in a dense region may have stopped before it met a partner.  So the texts of all regions that still hold
+   several components are joined exactly, on their rarest shingles.  Of two texts as similar as the threshold asks, the
+   rarest fifth of each, and one shingle more, have a shingle in common; what is common to a whole crowd is hardly ever among them.
 """
 
 from __future__ import annotations
@@ -163,34 +163,41 @@ def forest_candidates(signed: DataFrame, threshold: float) -> DataFrame:
     )
 
 
-def unseen_pairs(signed: DataFrame, parts: DataFrame, threshold: float) -> DataFrame:
-    """All pairs ``low`` < ``high`` that share a region, look similar and are in different components."""
-    least_alike = _least_alike(threshold)
+def crowded_texts(signed: DataFrame, parts: DataFrame) -> DataFrame:
+    """``id`` and component (``part``) of all texts in regions that hold several components."""
     trees = (
         signed.join(parts.select(F.col("node").alias("id"), "component"), "id", "left")
-        .select("id", "signature", F.coalesce("component", "id").alias("part"), F.explode("prefixes").alias("prefix"))
-    )
-    mixed = (
-        trees.groupBy("prefix", "part").agg(F.count("*").alias("texts"))
-        .groupBy("prefix").agg(F.max(F.struct("texts", "part"))["part"].alias("largest"), F.count("*").alias("parts"))
-        .where(F.col("parts") > 1).select("prefix", "largest")
-    )
-    region = materialize(trees.join(mixed, "prefix"), "mixed-regions")
-    side = lambda n: region.select("prefix", *(F.col(c).alias(f"{c}_{n}") for c in ("id", "signature", "part", "largest")))
-    met = (
-        side(1).where("part_1 != largest_1").join(side(2), "prefix")
-        .where("part_1 != part_2 and (part_2 = largest_2 or id_1 < id_2)")
-        .select("id_1", "id_2", "signature_1", "signature_2")
+        .select("id", F.coalesce("component", "id").alias("part"), F.explode("prefixes").alias("prefix"))
     )
+    mixed = trees.groupBy("prefix").agg(F.min("part").alias("least"), F.max("part").alias("most")).where("least != most")
+    return trees.join(mixed.select("prefix"), "prefix", "left_semi").select("id", "part").distinct()
 
-    def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            one, two = (binary_column(batch.column(f"signature_{n}"))[0].reshape(-1, HASHES) for n in (1, 2))
-            hit = (one == two).sum(axis=1) >= least_alike
-            a, b = (batch.column(f"id_{n}").to_numpy()[hit] for n in (1, 2))
-            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["low", "high"])
 
-    return met.mapInArrow(similar, "low long, high long").distinct()
+def unseen_pairs(texts: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """All pairs ``low`` < ``high`` of texts in different components that may be as similar as ``percent``, and few others.
+
+    Every text's shingles are ranked from the rarest to the most frequent, in one order for all.  The first that two texts share says how
+    many they can share at most, namely that one and all after it.  Where a shingle occurs in several components, the
+    texts outside the largest meet all others; members of the largest need not meet each other.
+    """
+    shingles = sets.join(texts, "id").select("id", "part", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    counts = shingles.groupBy("shingle").agg(F.count(F.lit(1)).alias("texts"), (F.min("part") != F.max("part")).alias("several"))
+    ranked = shingles.join(counts, "shingle").groupBy("id", "part", "size").agg(F.array_sort(F.collect_list(F.struct("texts", "shingle", "several"))).alias("ranked"))
+    rarest = F.slice("ranked", 1, (F.col("size") - F.ceil(F.col("size") * percent / 100) + 1).cast("int"))
+    rare = materialize(
+        ranked.select("id", "part", "size", F.posexplode(rarest).alias("place", "rare")).where("rare.several").select("id", "part", (F.col("size") - F.col("place")).alias("left"), "size", "rare.shingle"),
+        "rare-shingles",
+    )
+    largest = rare.groupBy("shingle", "part").agg(F.count(F.lit(1)).alias("texts")).groupBy("shingle").agg(F.max(F.struct("texts", "part"))["part"].alias("largest"))
+    side = lambda n: [F.col(column).alias(f"{column}_{n}") for column in ("id", "part", "size", "left")]
+    few = rare.join(largest, "shingle").where("part != largest").select("shingle", "largest", *side(1))
+    enough = (100 + percent) * F.least("left_1", "left_2") >= percent * (F.col("size_1") + F.col("size_2"))
+    return (
+        few.join(rare.select("shingle", *side(2)), "shingle")
+        .where((F.col("part_1") != F.col("part_2")) & ((F.col("part_2") == F.col("largest")) | (F.col("id_1") < F.col("id_2"))) & enough)
+        .select(F.least("id_1", "id_2").alias("low"), F.greatest("id_1", "id_2").alias("high"))
+        .distinct()
+    )
 
 
 def shingle_sets(docs: DataFrame, doc_id: str, text: str, width: int) -> DataFrame:
@@ -223,8 +230,8 @@ def near_duplicate_classes(
 
     Returns the id column, ``n_shingles``, ``component_id`` and ``kept``, which holds for one row of
     each class.  Texts are linked if their shingle sets have a Jaccard similarity of ``percent`` in
-    a hundred or more.  Every link is exact, but candidates are found by hashing, so a link barely above
-    the threshold can be missed.  A null, empty or blank text has no shingles and is linked with nothing.
+    a hundred or more.  Every link is exact.  A link can be missed only if no order of the forest brings its texts into one
+    region, which happens to two in ten thousand pairs at a similarity of 0.8 and to fewer above.  A null, empty or blank text has no shingles and is linked with nothing.
     Rows that repeat an id are one node; all come back.  A row with a null id stays by itself, with a null class.  Other columns are ignored.
     """
     signed = materialize(signatures(docs, doc_id, text, width), "signatures")
@@ -254,11 +261,10 @@ def near_duplicate_classes(
     )
     rest = confirmed(apart.select("low", "high"), sets, percent)
     whole = connected_components(links.unionByName(rest), "low", "high")
-    unseen = materialize(
-        unseen_pairs(classes.select("first.*"), whole, percent / 100).join(candidates, ["low", "high"], "left_anti"), "unseen-pairs"
-    )
-    if not unseen.isEmpty():
-        more = confirmed(unseen, sets_of(unseen), percent)
+    crowded = materialize(crowded_texts(classes.select("first.*"), whole), "crowded-texts")
+    crowded_sets = sets_of(crowded.select(F.col("id").alias("low"), F.col("id").alias("high")))
+    more = materialize(confirmed(materialize(unseen_pairs(crowded, crowded_sets, percent), "unseen-pairs"), crowded_sets, percent), "late-links")
+    if not more.isEmpty():
         whole = connected_components(whole.select(F.col("component").alias("low"), F.col("node").alias("high")).unionByName(more), "low", "high")
     named = (
         classes.select("set_digest", F.col("first.id").alias("node"))
