@@ -3,7 +3,7 @@
 A turn becomes ``<|im_start|>role``, a line end, its text and ``<|im_end|>`` with a line end.
 Wherever a role or text holds ``<`` and ``|`` with any number of backslashes between them, one more
 backslash is put in, so no text can pass for a control string and the text can be read back.
-Line ends in a role are written as ``<\\n|``, which the same rule keeps apart from text.
+Line ends in a role are written as ``<n|``; in roles the rule covers an ``n`` after the backslashes too, which keeps them apart.
 
 All turns of a batch are assembled at once: the lengths of all segments give their offsets in the
 output, and numpy scatters headers and contents into one buffer that Arrow uses as it is.
@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sellwave.llm.arrow import binary_column
+from sellwave.llm.arrow import binary_column, pieces
 
 START, END = "<|im_start|>", "<|im_end|>\n"
 _TURN = re.compile(r"<\|im_start\|>([^\n]*)\n(.*?)<\|im_end\|>\n", re.DOTALL)
@@ -54,7 +54,7 @@ def _constant(text: str, rows: int) -> tuple[np.ndarray, np.ndarray]:
 
 def format_turns(roles: pa.Array, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """Every turn formatted, and where its text starts and ends in it, in code points."""
-    roles = pc.replace_substring(escaped(roles), "\n", "<\\n|")
+    roles = pc.replace_substring(pc.replace_substring_regex(roles.fill_null(""), r"<(\\*n?)\|", r"<\\\1|"), "\n", "<n|")
     texts = escaped(texts)
     rows = len(texts)
     parts = [_constant(START, rows), binary_column(roles), _constant("\n", rows), binary_column(texts), _constant(END, rows)]
@@ -79,19 +79,19 @@ def format_conversations(
     """
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in pieces(batches, "text"):
             formatted, first, last = format_turns(batch.column("role"), batch.column("text"))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), batch.column("turn"), batch.column("role"), formatted.cast(pa.string()), pa.array(first), pa.array(last)],
                 names=["id", "turn", "role", "piece", "first", "last"],
             )
 
-    pieces = turns.select(
+    formatted = turns.select(
         F.col(conv_id).alias("id"), F.col(turn).cast("long").alias("turn"),
         F.col(role).alias("role"), F.col(text).alias("text"),
     ).mapInArrow(assemble, turns.select(F.col(conv_id).alias("id")).schema.add("turn", "long").add("role", "string").add("piece", "string").add("first", "long").add("last", "long"))
     # A conversation is one value in the end, so its turns have to meet in one row.
-    whole = pieces.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("turn", "role", "piece", "first", "last"))).alias("turns"))
+    whole = formatted.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("turn", "role", "piece", "first", "last"))).alias("turns"))
     lengths = F.transform("turns", lambda t: F.length(t["piece"]).cast("long"))
     before = F.aggregate(
         lengths, F.array(F.lit(0).cast("long")), lambda done, n: F.concat(done, F.array(F.element_at(done, -1) + n))
@@ -109,4 +109,5 @@ def format_conversations(
 
 def parsed_turns(formatted: str) -> list[tuple[str, str]]:
     """The role and text of every turn of a formatted conversation."""
-    return [(unescaped(role.replace("<\\n|", "\n")), unescaped(text)) for role, text in _TURN.findall(formatted)]
+    role_name = lambda role: re.sub(r"<\\(\\*n?)\|", r"<\1|", role.replace("<n|", "\n"))
+    return [(role_name(role), unescaped(text)) for role, text in _TURN.findall(formatted)]

@@ -29,6 +29,8 @@ from sellwave.llm.arrow import list_column, pieces
 _KEY_BYTES = 16
 #: Distinct words that a task remembers before it starts anew.
 REMEMBERED_WORDS = 600_000
+#: Bytes of text encoded at once; matching takes some two hundred times as much memory.
+ENCODED_BYTES = 512 << 10
 _NEVER = np.int64(1 << 62)
 #: Long runs of spaces are cut into runs of the longest piece of spaces, as far as 32 more follow.
 _WORD = re.compile(rb" {16}(?= {32})| *[^ ]+| +")
@@ -247,7 +249,7 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, doc_id: str = "doc_id"
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(packed)
-        for batch in pieces(batches, "text"):
+        for batch in pieces(batches, "text", ENCODED_BYTES):
             texts = [text or b"" for text in batch.column("text").to_pylist()]
             ids, counts = encoder.encode(texts)
             same = [a == b for a, b in zip(texts, decode(encoder.vocabulary, ids, counts), strict=True)]

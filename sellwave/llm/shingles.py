@@ -7,8 +7,6 @@ whole sequence of words, and a text without words has none.
 
 from __future__ import annotations
 
-from functools import cache
-
 import numpy as np
 
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -19,13 +17,11 @@ _RANDOM = np.random.default_rng(20240229)
 #: A random odd number for each byte, lower-cased first.
 _BYTE = (_RANDOM.integers(0, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1))[_LOWER]
 _BASE = 0x9E3779B97F4A7C15
-_BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 _PLACE = _RANDOM.integers(0, 1 << 63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-@cache
-def _powers(base: int, size: int) -> np.ndarray:
-    powers = np.full(size, base, dtype=np.uint64)
+def _powers(size: int) -> np.ndarray:
+    powers = np.full(size, _BASE, dtype=np.uint64)
     powers[0] = 1
     return np.multiply.accumulate(powers)
 
@@ -48,11 +44,14 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     edges = edges[(edges > 0) & (edges < len(data))]
     begins[edges] = inside[edges]
     ends[edges - 1] = inside[edges - 1]
-    begins, ends = np.flatnonzero(begins), np.flatnonzero(ends) + 1
-    size = 1 << max(16, int(len(data)).bit_length())
-    sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(_BYTE[data] * _powers(_BASE, size)[: len(data)], out=sums[1:])
-    hashes = mix((sums[ends] - sums[begins]) * _powers(_BASE_INVERSE, size)[begins])
+    begins, lengths = np.flatnonzero(begins), np.flatnonzero(ends) + 1
+    lengths -= begins
+    if not len(begins):
+        return np.empty(0, np.uint64), np.zeros(len(offsets) - 1, np.int64)
+    # Bytes are weighted by their place in the word, so the table of powers is only as long as the longest word.
+    firsts = np.cumsum(lengths) - lengths
+    places = np.arange(firsts[-1] + lengths[-1]) - np.repeat(firsts, lengths)
+    hashes = mix(np.add.reduceat(_BYTE[data[inside]] * _powers(int(lengths.max()))[places], firsts))
     return hashes, np.diff(np.searchsorted(begins, offsets))
 
 
