@@ -37,9 +37,9 @@ HASHES, ORDERS = 64, 16
 #: Hashes that candidates share at the start of an order at least.
 MIN_DEPTH = 4
 #: How far a text looks back in its region, and after how many similar predecessors it stops.
-LOOK_BACK, PARTNERS = 64, 8
+LOOK_BACK, PARTNERS = 64, 3
 #: Anchors of each region with more rows than ``PARTNERS``, chosen anew for every batch of rows.
-ANCHORS = 8
+ANCHORS = 3
 #: Standard deviations by which the estimated similarity of candidates may fall short.
 SLACK = 4.0
 _FACTORS = np.random.default_rng(7).integers(0, 1 << 63, HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
