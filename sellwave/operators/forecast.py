@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from sellwave.functions.numbers import ratio_or_zero, round_two_places
 from sellwave.functions.weeks import yearweek_add, yearweek_sub, yearweek_week, yearweek_year
 from sellwave.operators.joins import attach_by_key
+from sellwave.operators.seasonality import weekly_profile
 from sellwave.operators.series import horizon_steps
 from sellwave.schema import PROFILE, SALES, SEGMENT, SERIES
 
@@ -76,8 +77,7 @@ def profile_for_forecast(hist: DataFrame, latest: Column, lookback: int = 4, hor
     aggregate gives the same values as filtering after it while aggregating ~8/52 of rows.
     """
     wanted = forecast_weeks_of_year(latest, lookback, horizon)
-    rows = hist.where(F.array_contains(wanted, F.col("week")))
-    return rows.groupBy(*PROFILE, "week").agg(F.avg("qty").alias("qty_mean"))
+    return weekly_profile(hist.where(F.array_contains(wanted, F.col("week"))))
 
 
 def attach_profile(flat: DataFrame, profile: DataFrame, rounded: bool = True) -> DataFrame:

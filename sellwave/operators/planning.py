@@ -9,7 +9,7 @@ from sellwave.operators import backtest as B
 from sellwave.operators import forecast as FC
 from sellwave.operators.joins import attach_by_key
 from sellwave.operators.revenue import value_columns
-from sellwave.operators.series import history, recent_history
+from sellwave.operators.series import recent_history, weekly_history
 from sellwave.schema import SEGMENT, SERIES
 from sellwave.session import materialize
 
@@ -64,12 +64,14 @@ def forecast_ranges(tests: DataFrame, latest: Column) -> DataFrame:
     )
 
 
-def method_forecasts(sales: DataFrame, latest: Column, horizon: int = 4, lookback: int = 4) -> DataFrame:
+def method_forecasts(weeks: DataFrame, window: DataFrame, latest: Column, horizon: int = 4, lookback: int = 4) -> DataFrame:
     """Per series with a level at ``latest`` and week after it, the forecast of every method.
 
+    ``weeks`` has the weekly sales up to ``latest``, and ``window`` the delivered rows of the last ``lookback`` of them.
     The recent rows, the flat forecast and the profile are written once, as several methods start from them.
     """
-    hist, recent = history(sales), materialize(recent_history(sales, latest, lookback), "recent-weeks")
+    hist = weekly_history(weeks)
+    recent = materialize(recent_history(window, latest, lookback, weeks=weeks), "recent-weeks")
     flat = materialize(FC.leveled_flat_forecast(recent, latest, horizon), "flat-forecast")
     profile = materialize(FC.profile_for_forecast(hist, latest, lookback, horizon), "forecast-profile")
     attached = FC.attach_profile(flat, profile)

@@ -9,7 +9,7 @@ whole segment into one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sellwave.functions.numbers import ratio_or_zero, round_two_places
@@ -17,6 +17,16 @@ from sellwave.operators.joins import attach_by_key
 from sellwave.schema import PROFILE, SALES, SEGMENT
 
 
+def mean_quantity(hist: DataFrame) -> Column:
+    """The mean ``qty`` of delivered rows; a table of weekly totals says in ``rows`` how many each total stands for."""
+    return F.sum("qty") / F.sum("rows") if "rows" in hist.columns else F.avg("qty")
+
+
+def segment_means(hist: DataFrame, keys: list[str] = SEGMENT) -> DataFrame:
+    """Mean ``qty`` per segment."""
+    return hist.groupBy(*keys).agg(mean_quantity(hist).alias("qty_mean"))
+
+
 def segment_stats(hist: DataFrame, keys: list[str] = SEGMENT) -> DataFrame:
     """Row count, sum, mean and population standard deviation of ``qty`` per segment."""
     agg = hist.groupBy(*keys).agg(
@@ -41,7 +51,7 @@ def seasonality_report(hist: DataFrame) -> DataFrame:
 
 def weekly_profile(hist: DataFrame, keys: list[str] = PROFILE) -> DataFrame:
     """Mean ``qty`` for each week of the year per profile key, pooling items and years."""
-    return hist.groupBy(*keys, "week").agg(F.avg("qty").alias("qty_mean"))
+    return hist.groupBy(*keys, "week").agg(mean_quantity(hist).alias("qty_mean"))
 
 
 def profile_slice(

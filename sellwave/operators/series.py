@@ -54,10 +54,14 @@ def _gap_ordinals(sales: DataFrame, keys: list[str]) -> DataFrame:
     """Per series, the week ordinals inside its span that have no row.
 
     The rows are first reduced to distinct (series, week) pairs, combined map-side, so a
-    series is at most one row per history week however many copies were delivered.  Each
-    week's successor within its series then bounds a gap: the weeks strictly between them.
+    series is at most one row per history week however many copies were delivered.
     """
-    weeks = sales.select(*keys, "yearweek").distinct().select(*keys, week_ordinal("yearweek").alias("_ord"))
+    return _gaps_between(sales.select(*keys, "yearweek").distinct(), keys)
+
+
+def _gaps_between(weeks: DataFrame, keys: list[str]) -> DataFrame:
+    """The gaps of distinct (series, week) pairs: the weeks strictly between a week and its successor in the series."""
+    weeks = weeks.select(*keys, week_ordinal("yearweek").alias("_ord"))
     following = F.lead("_ord").over(Window.partitionBy(*keys).orderBy("_ord"))
     pairs = weeks.select(*keys, "_ord", following.alias("_next")).where(F.col("_next") > F.col("_ord") + 1)
     return pairs.select(*keys, F.explode(F.sequence(F.col("_ord") + 1, F.col("_next") - 1)).alias("_ord"))
@@ -90,6 +94,23 @@ def history(sales: DataFrame) -> DataFrame:
     return drop_week_53(fill_missing_weeks(sales))
 
 
+def weekly_sales(sales: DataFrame, keys: list[str] = SERIES) -> DataFrame:
+    """One row per series and week that was delivered: how many ``rows`` it had, and their summed ``qty``."""
+    totals = sales.groupBy(*keys, "yearweek").agg(F.count(F.lit(1)).alias("rows"), F.sum("qty").alias("qty"))
+    return totals.select(*keys, *_calendar(F.col("yearweek")), "rows", "qty")
+
+
+def weekly_history(weeks: DataFrame, keys: list[str] = SERIES) -> DataFrame:
+    """The history of ``weekly_sales``: gaps count as one row that sold nothing, and week 53 is dropped.
+
+    Means over it, weighted by ``rows``, are those over ``history`` of the delivered rows.
+    """
+    gaps = _gaps_between(weeks, keys).select(
+        *keys, *_calendar(yearweek_from_ordinal("_ord")), F.lit(1).cast("long").alias("rows"), F.lit(0.0).alias("qty")
+    )
+    return drop_week_53(weeks.unionByName(gaps))
+
+
 def latest_week(sales: DataFrame) -> DataFrame:
     """One row, ``latest_yearweek``: the forecast origin L, taken from valid raw rows."""
     return sales.agg(F.max("yearweek").alias("latest_yearweek"))
@@ -113,12 +134,15 @@ def recent_weeks(hist: DataFrame, latest: Column, lookback: int = 4) -> DataFram
     return hist.where((F.col("yearweek") > yearweek_sub(latest, lookback)) & (F.col("yearweek") <= latest))
 
 
-def recent_history(sales: DataFrame, latest: Column, lookback: int = 4, keys: list[str] = SERIES) -> DataFrame:
+def recent_history(
+    sales: DataFrame, latest: Column, lookback: int = 4, keys: list[str] = SERIES, weeks: DataFrame | None = None
+) -> DataFrame:
     """``recent_weeks(history(sales), latest, lookback)`` without filling the older weeks.
 
     A week of the window is a gap when its series has no row in it, but an earlier one and a
     later one.  One grouped pass gives each series' first and last week and which weeks of the
-    window it has, so older rows leave one partial row per series and task.
+    window it has, so older rows leave one partial row per series and task.  With ``weeks``, which
+    has every week of every series, ``sales`` needs to hold the window's rows only.
     """
     if lookback < 1:
         raise ValueError("lookback must be at least 1")
@@ -126,7 +150,7 @@ def recent_history(sales: DataFrame, latest: Column, lookback: int = 4, keys: li
     window = [yearweek_sub(latest, back) for back in range(lookback)]
     rows = drop_week_53(sales.where((week > yearweek_sub(latest, lookback)) & (week <= latest)))
     seen = [F.max(week == label).alias(f"_seen{back}") for back, label in enumerate(window)]
-    spans = sales.groupBy(*keys).agg(F.min(week).alias("_first"), F.max(week).alias("_last"), *seen)
+    spans = (sales if weeks is None else weeks).groupBy(*keys).agg(F.min(week).alias("_first"), F.max(week).alias("_last"), *seen)
     gaps = [
         F.when(~F.col(f"_seen{back}") & (F.col("_first") < label) & (F.col("_last") > label), label)
         for back, label in enumerate(window)

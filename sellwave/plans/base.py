@@ -10,10 +10,11 @@ week arithmetic rather than repeat it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
+from sellwave.functions.weeks import yearweek_sub
 from sellwave.operators.series import history, latest_week_value
-from sellwave.sources.sales import sales_typed, sales_with_lineage
+from sellwave.sources.sales import delivered_between, sales_typed, sales_with_lineage
 from sellwave.session import materialize
 from sellwave.sources.tables import read_table, spread
 
@@ -26,6 +27,11 @@ def typed_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales_typed(raw_sales(spark, data_dir))
 
 
+def window_sales(spark: SparkSession, data_dir: str, latest: Column, lookback: int) -> DataFrame:
+    """Typed sales of the ``lookback`` weeks ending at ``latest``; data of other weeks is skipped where it is stored apart."""
+    return sales_typed(delivered_between(raw_sales(spark, data_dir), yearweek_sub(latest, lookback - 1), latest))
+
+
 def staged_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed sales validated once and written to the shared work folder.
 

@@ -11,7 +11,7 @@ from sellwave.functions.weeks import week_ordinal, yearweek_from_ordinal
 from sellwave.operators import backtest as B
 from sellwave.operators import forecast as FC
 from sellwave.operators import series as S
-from sellwave.operators.seasonality import segment_stats
+from sellwave.operators.seasonality import segment_means
 from sellwave.plans.base import (
     HISTORY_SQL,
     LATEST_WEEK_SQL,
@@ -23,8 +23,8 @@ from sellwave.plans.base import (
     SERIES_COLS_SQL,
     history_sql,
     monday_sql,
-    staged_sales,
     typed_sales,
+    window_sales,
 )
 from sellwave.session import materialize, published_dir
 from sellwave.sources.tables import publish_parquet, table_path
@@ -38,18 +38,20 @@ OLDEST_ORIGIN = 15
 class ForecastInputs:
     """The history, the origin L and the recent rows of one data folder.
 
-    Jobs that need all history read the sales five times and more, which costs more than
-    writing the validated rows once.  The recent rows and the profile are written once too.
+    All history comes from one written table with a row per series and week, however often it was
+    delivered.  Only the recent weeks are read row by row.  They and the profile are written once too.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str):
-        self.sales = staged_sales(spark, data_dir)
-        self.hist = S.history(self.sales)
-        self.latest = S.latest_week_value(self.sales)
+        self.sales = typed_sales(spark, data_dir)
+        self.weeks = materialize(S.weekly_sales(self.sales), "weekly-sales")
+        self.hist = S.weekly_history(self.weeks)
+        self.latest = S.latest_week_value(self.weeks)
+        self._window = window_sales(spark, data_dir, self.latest, LOOKBACK)
 
     @cached_property
     def recent(self) -> DataFrame:
-        return materialize(S.recent_history(self.sales, self.latest, LOOKBACK), "recent-weeks")
+        return materialize(S.recent_history(self._window, self.latest, LOOKBACK, weeks=self.weeks), "recent-weeks")
 
     def leveled_flat(self) -> DataFrame:
         return FC.leveled_flat_forecast(self.recent, self.latest, HORIZON)
@@ -65,7 +67,7 @@ def _recent(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Column]:
     """The recent rows and L, for jobs that need no other history and so no copy of the sales."""
     sales = typed_sales(spark, data_dir)
     latest = S.latest_week_value(sales)
-    return S.recent_history(sales, latest, LOOKBACK), latest
+    return S.recent_history(window_sales(spark, data_dir, latest, LOOKBACK), latest, LOOKBACK, weeks=sales), latest
 
 
 def _backtest(spark: SparkSession, data_dir: str, oldest: int) -> DataFrame:
@@ -126,7 +128,7 @@ def forecast_result_table(spark: SparkSession, data_dir: str) -> DataFrame:
     f = ForecastInputs(spark, data_dir)
     baselined = FC.seasonal_baseline(FC.attach_profile(f.leveled_flat(), f.profile()), f.latest)
     seasonal = FC.seasonal_forecast(baselined, f.latest, keep=["level"])
-    table = FC.forecast_result_table(seasonal, segment_stats(f.hist), f.latest)
+    table = FC.forecast_result_table(seasonal, segment_means(f.hist), f.latest)
     return publish_parquet(table, published_dir(spark, "forecast-result-table"), inputs=[table_path(data_dir, "sell_out_weekly")])
 
 

@@ -74,6 +74,15 @@ def sales_typed(raw: DataFrame) -> DataFrame:
     return _typed(raw, [])
 
 
+def delivered_between(raw: DataFrame, first: Column, last: Column) -> DataFrame:
+    """Delivered rows, not validated yet, whose week text lies from ``first`` to ``last``.
+
+    A valid week is six digits, so its order as text is its order in time.  The comparison is on the
+    stored column, which lets Parquet skip the data of other weeks.
+    """
+    return raw.where(F.col("yearweek").between(*(F.lpad(week.cast("string"), 6, "0") for week in (first, last))))
+
+
 def sales_with_lineage(raw: DataFrame) -> DataFrame:
     """Valid typed rows plus ``received_at`` and ``source_file`` unchanged."""
     return _typed(raw, LINEAGE)

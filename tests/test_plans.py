@@ -5,7 +5,10 @@ from __future__ import annotations
 import io
 from contextlib import redirect_stdout
 
+from pyspark.sql import functions as F
+
 from sellwave.plans import forecast, history, seasonality
+from sellwave.plans.base import window_sales
 
 
 def _plan(df) -> str:
@@ -43,3 +46,18 @@ def test_index_broadcasts_statistics_and_keeps_rows_in_place(spark, small_dir):
 def test_fill_has_no_join(spark, small_dir):
     head = _plan(history.fill_missing_weeks(spark, small_dir)).split("\n\n")[0]
     assert "Join" not in head
+
+
+def test_recent_weeks_are_filtered_in_the_scan(spark, small_dir):
+    plan = _plan(window_sales(spark, small_dir, F.lit(202402), 4))
+    pushed = next(line for line in plan.splitlines() if "PushedFilters" in line)
+    assert "GreaterThanOrEqual(yearweek,202351)" in pushed and "LessThanOrEqual(yearweek,202402)" in pushed
+
+
+def test_forecasts_write_one_row_per_series_and_week(spark, scratch_dir, small_dir):
+    source = spark.read.parquet(f"{small_dir}/sell_out_weekly.parquet")
+    repeated = source.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.lit(5)))).drop("_copy")
+    repeated.write.parquet(f"{scratch_dir}/sell_out_weekly.parquet")
+    once, often = (forecast.ForecastInputs(spark, folder) for folder in (small_dir, scratch_dir))
+    assert often.weeks.count() == once.weeks.count() < source.count()
+    assert often.profile().count() == once.profile().count()

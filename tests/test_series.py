@@ -98,3 +98,13 @@ def test_recent_history_is_the_recent_part_of_the_filled_history(spark):
         expected = S.recent_weeks(S.history(cut), F.lit(latest), lookback)
         got = S.recent_history(cut, F.lit(latest), lookback)
         assert sorted(map(str, got.collect())) == sorted(map(str, expected.collect()))
+
+
+def test_weekly_history_stands_for_all_history_rows(spark):
+    draw = random.Random(8)
+    rows = [(f"I{i}", yw, draw.randint(0, 9)) for i in range(6) for yw in (*range(202045, 202054), *range(202101, 202112)) for _ in range(draw.randint(0, 3))]
+    df = sales(spark, [*rows, ("I9", 202053, 4)])
+    sums = [F.count("*"), F.sum("qty")]
+    expected = S.history(df).groupBy("productSeg3", "yearweek", "year", "week").agg(*sums).collect()
+    got = S.weekly_history(S.weekly_sales(df)).select("productSeg3", "yearweek", "year", "week", "rows", "qty").collect()
+    assert sorted(map(tuple, got)) == sorted(map(tuple, expected))
