@@ -19,38 +19,53 @@ from sellwave.llm.sentence_pieces import Vocabulary, encode_texts, model_path
 from sellwave.llm.toxicity import toxicity_scores
 from sellwave.session import materialize
 
-ROW, SCORE = "_row", "_toxicity"
+ROW = "_row"
 
 
-def _numbered(docs: DataFrame) -> DataFrame:
-    """The documents with row numbers, written once: computed anew, the numbers could name other rows."""
-    return materialize(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered-documents")
+def _unused(docs: DataFrame, name: str) -> str:
+    """A column name that the documents do not have yet."""
+    taken = {column.lower() for column in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
+def _numbered(docs: DataFrame, row: str = ROW) -> DataFrame:
+    """The documents with row numbers, written once: computed anew, the numbers could name other rows.
+
+    This is a copy of all texts, so it is compressed well.
+    """
+    return materialize(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-documents", "zstd")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that a classifier trained on the ``labels`` table does not reject."""
-    model = document_toxicity_model(docs, table(spark, sf_dir, "labels"))
-    return toxicity_scores(docs, model, score=SCORE).where(F.col(SCORE) < TOXIC_FROM).drop(SCORE)
+    model, score = document_toxicity_model(docs, table(spark, sf_dir, "labels")), _unused(docs, "_toxicity")
+    return toxicity_scores(docs, model, score=score).where(F.col(score) < TOXIC_FROM).drop(score)
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of equal texts."""
-    rows = _numbered(docs)
-    return without(rows, ROW, exact_duplicate_groups(rows, ROW).where(~F.col("kept"))).drop(ROW)
+    row = _unused(docs, ROW)
+    rows = _numbered(docs, row)
+    return without(rows, row, exact_duplicate_groups(rows, row).where(~F.col("kept"))).drop(row)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each class of similar texts, by shingles of five words."""
-    rows = _numbered(docs)
-    return without(rows, ROW, materialize(near_duplicate_classes(rows, ROW).where(~F.col("kept")), "near-duplicates")).drop(ROW)
+    row = _unused(docs, ROW)
+    rows = _numbered(docs, row)
+    return without(rows, row, materialize(near_duplicate_classes(rows, row).where(~F.col("kept")), "near-duplicates")).drop(row)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document as often as a mix of the sources by weight takes it."""
-    rows = _numbered(docs)
-    copies = mixture_copies(rows, ROW, "source", word_count("text"), MIX_WEIGHTS, MIX_PERCENT)
-    taken = copies.where(F.col("copies") > 0).select(ROW, "copies")
-    return rows.join(taken, ROW).withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).select(*docs.columns)
+    row = _unused(docs, ROW)
+    rows = _numbered(docs, row)
+    times = _unused(docs, "_times")
+    copies = mixture_copies(rows, row, "source", word_count("text"), MIX_WEIGHTS, MIX_PERCENT)
+    taken = copies.where(F.col("copies") > 0).select(row, F.col("copies").alias(times))
+    return rows.join(taken, row).withColumn(times, F.explode(F.sequence(F.lit(1), times))).select(*docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -40,7 +40,7 @@ def published_dir(spark: SparkSession, table: str) -> str:
     return f"{(configured or checkpoint_root(spark)).rstrip('/')}/sellwave/published/{table}"
 
 
-def materialize(df: DataFrame, name: str) -> DataFrame:
+def materialize(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """Write ``df`` as Parquet to a new folder under the shared work folder and read it back.
 
     Used where a plan would otherwise recompute the same input several times, and to cut
@@ -48,5 +48,5 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = work_dir(spark, name)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return spark.read.parquet(path)
