@@ -27,3 +27,11 @@ def test_row_numbers_stay_when_files_are_packed_anew(spark, scratch_dir):
         assert numbers() == before
     finally:
         spark.conf.set(name, packed)
+
+
+def test_columns_that_stages_use_themselves_come_through(spark, odd_dir):
+    docs = corpus_pipeline.table(spark, odd_dir, "documents")
+    own = docs.selectExpr("*", "doc_id as copies", "doc_id as _row", "doc_id as _times")
+    mixed = corpus_pipeline.mix_sources(spark, corpus_pipeline.drop_exact_duplicates(spark, own, odd_dir), odd_dir)
+    assert mixed.columns == own.columns and not mixed.isEmpty()
+    assert mixed.where("not (copies <=> doc_id and _row <=> doc_id and _times <=> doc_id)").isEmpty()
