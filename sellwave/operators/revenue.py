@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sellwave.functions.weeks import week_ordinal, yearweek_from_ordinal
+from sellwave.functions.weeks import week_ordinal, yearweek_from_ordinal, yearweek_sub
 
 #: Microseconds from the epoch to the close of week 0 of the week ordinal, and from one close to the next.
 _FIRST_CLOSE, _WEEK = 11 * 86_400_000_000, 7 * 86_400_000_000
@@ -53,3 +53,29 @@ def sales_revenue(clean: DataFrame, prices: DataFrame) -> DataFrame:
     revenue, unpriced = value_columns("qty")
     keys = ["regionSeg1", "productSeg2", "yearweek"]
     return priced_sales(clean, prices, keys).groupBy(*keys).agg(F.sum("qty").alias("qty_sum"), revenue.alias("revenue"), unpriced.alias("unpriced_qty"))
+
+
+def revenue_bridge(clean: DataFrame, prices: DataFrame, latest: Column) -> DataFrame:
+    """Per country and product group, the steps from last year's revenue to this year's.
+
+    This year is the 52 weeks ending at ``latest``, last year the 52 before them.  ``after_dropped`` leaves out products that did not
+    sell in both years, ``after_volume`` has the others' new quantities at last year's mean prices, and ``after_price`` at this
+    year's.  New products make up the rest of ``this_year``.  Sales without a price do not count.
+    """
+    keys, week = ["regionSeg1", "productSeg2"], F.col("yearweek")
+    sales = clean.where((week > yearweek_sub(latest, 104)) & (week <= latest))
+    priced = priced_sales(sales, prices, keys).where(F.col("price").isNotNull())
+    now = week > yearweek_sub(latest, 52)
+    total = lambda year, amount: F.sum(F.when(year, amount).otherwise(0.0))
+    revenue = F.col("qty") * F.col("price")
+    products = priced.groupBy(*keys, "productSeg3").agg(
+        total(~now, F.col("qty")).alias("q0"), total(~now, revenue).alias("r0"), total(now, F.col("qty")).alias("q1"), total(now, revenue).alias("r1")
+    )
+    kept = (F.col("q0") > 0) & (F.col("q1") > 0)
+    return products.groupBy(*keys).agg(
+        F.sum("r0").alias("last_year"),
+        total(kept, F.col("r0")).alias("after_dropped"),
+        total(kept, F.col("q1") * F.col("r0") / F.when(kept, F.col("q0"))).alias("after_volume"),
+        total(kept, F.col("r1")).alias("after_price"),
+        F.sum("r1").alias("this_year"),
+    )

@@ -47,18 +47,46 @@ def sales_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Each sale looks for its version by a range of times, the way the price is defined.
-SALES_REVENUE_SQL = f"""
-WITH sales AS (SELECT row_number() OVER () AS n, *, CAST({monday_sql('yearweek')} + 7 AS TIMESTAMP) AT TIME ZONE 'UTC' AS closed FROM ({CLEAN_SALES_TABLE_SQL})),
+_PRICED_SALES = f"""
+sales AS (SELECT row_number() OVER () AS n, *, CAST({monday_sql('yearweek')} + 7 AS TIMESTAMP) AT TIME ZONE 'UTC' AS closed FROM ({CLEAN_SALES_TABLE_SQL})),
 priced AS (
   SELECT n, arg_max(struct_pack(price := h.unit_price), h.idx) AS top FROM sales s JOIN ({CATALOG_HISTORY_SQL}) h
     ON h.item_code = s.productSeg3 AND (h.valid_from IS NULL OR h.valid_from <= s.closed) AND (h.valid_to IS NULL OR h.valid_to > s.closed)
-  GROUP BY n)
+  GROUP BY n)"""
+
+SALES_REVENUE_SQL = f"""
+WITH {_PRICED_SALES}
 SELECT regionSeg1, productSeg2, yearweek, sum(qty) AS qty_sum, coalesce(sum(qty * top.price), 0.0) AS revenue,
        coalesce(sum(qty) FILTER (top.price IS NULL), 0.0) AS unpriced_qty
 FROM sales LEFT JOIN priced USING (n) GROUP BY ALL
 """
 
 
+def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How revenue moved from one year to the next: products dropped, quantities, prices, products added."""
+    first, last = (week or 0 for week in typed_sales(spark, data_dir).agg(F.min("yearweek"), F.max("yearweek")).first())
+    # The two years reach back into the calendar year before last at most.
+    prices = R.weekly_prices(catalog_history_rows(spark, data_dir), max(first, (last // 100 - 2) * 100 + 1), last)
+    return R.revenue_bridge(clean_sales_rows(spark, data_dir), prices, F.lit(last))
+
+
+REVENUE_BRIDGE_SQL = f"""
+WITH {_PRICED_SALES},
+aged AS (
+  SELECT s.*, top.price AS price, date_diff('day', {monday_sql('yearweek')}, {monday_sql('(SELECT latest_yearweek FROM (' + LATEST_WEEK_SQL + '))')}) // 364 AS age
+  FROM sales s JOIN priced USING (n) WHERE top.price IS NOT NULL),
+products AS (
+  SELECT regionSeg1, productSeg2, productSeg3,
+         coalesce(sum(qty) FILTER (age = 1), 0.0) AS q0, coalesce(sum(qty * price) FILTER (age = 1), 0.0) AS r0,
+         coalesce(sum(qty) FILTER (age = 0), 0.0) AS q1, coalesce(sum(qty * price) FILTER (age = 0), 0.0) AS r1
+  FROM aged WHERE age IN (0, 1) GROUP BY ALL)
+SELECT regionSeg1, productSeg2, sum(r0) AS last_year, coalesce(sum(r0) FILTER (q0 > 0 AND q1 > 0), 0.0) AS after_dropped,
+       coalesce(sum(q1 * r0 / q0) FILTER (q0 > 0 AND q1 > 0), 0.0) AS after_volume,
+       coalesce(sum(r1) FILTER (q0 > 0 AND q1 > 0), 0.0) AS after_price, sum(r1) AS this_year
+FROM products GROUP BY ALL
+"""
+
+
 def delivery_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per retailer and week, the share of the series expected from the four weeks before that were delivered."""
     return C.delivery_completeness(clean_sales_rows(spark, data_dir), latest_week_value(typed_sales(spark, data_dir)))

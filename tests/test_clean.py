@@ -76,3 +76,12 @@ def test_publishing_again_replaces_the_table(spark, scratch_dir):
     publish_parquet(sales(spark, [("I1", 202401, 1)]), path)
     again = publish_parquet(sales(spark, [("I2", 202401, 1)]), path)
     assert [r["productSeg3"] for r in again.collect()] == ["I2"] and set(SERIES) <= set(again.columns)
+
+
+def test_the_bridge_leads_from_last_year_to_this_year(spark):
+    # A is kept and its price changes, B is dropped, C is new, D has no price, and E sold too long ago.
+    rows = sales(spark, [("A", 202210, 10), ("A", 202310, 20), ("B", 202210, 5), ("C", 202310, 7), ("D", 202310, 9), ("E", 202110, 3)])
+    prices = [("A", 202210, 2.0), ("A", 202310, 3.0), ("B", 202210, 4.0), ("C", 202310, 1.0), ("D", 202310, None), ("E", 202110, 1.0)]
+    table = spark.createDataFrame(prices, "productSeg3 string, yearweek int, price double")
+    (row,) = R.revenue_bridge(rows, table, F.lit(202310)).collect()
+    assert tuple(row)[2:] == (40.0, 20.0, 40.0, 60.0, 67.0)

@@ -63,6 +63,7 @@ CASES = [
     (catalog.catalog_history, catalog.CATALOG_HISTORY_SQL),
     (clean.clean_sales_table, clean.CLEAN_SALES_TABLE_SQL),
     (clean.sales_revenue, clean.SALES_REVENUE_SQL),
+    (clean.revenue_bridge, clean.REVENUE_BRIDGE_SQL),
     (clean.delivery_completeness, clean.DELIVERY_COMPLETENESS_SQL),
     (planning.seasonal_decomposition, planning.SEASONAL_DECOMPOSITION_SQL),
     (planning.demand_plan_rollup, planning.DEMAND_PLAN_ROLLUP_SQL),
