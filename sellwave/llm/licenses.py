@@ -1,10 +1,11 @@
 """Find licence notices in text with an index of rare words and their positions, in DataFrame functions.
 
-The rare words of all notices are indexed with their places.  A notice is looked for in every text that
-has enough of its indexed words, whatever else the text holds; each of these words says where the notice
-would have to start, and words that agree on the start are a placement of that notice.  A placement
-counts if enough of its indexed words are in place and its key phrase follows there; a notice with few
-indexed words must also begin as worded.  The names of the commonest licences are also found as plain phrases.
+The longer words of all notices are indexed with their places, and how many texts have each of them is counted.  A notice is
+looked for in every text that has enough of its indexed words, whatever else the text holds, by those that are rarest in the
+corpus: wherever one of them stands, it says where the notice would have to start.  So many of them are looked up that no
+placement with enough words in place can lack them all.  A placement counts if enough of all its indexed words are in place and
+its key phrase follows there; a notice with few indexed words must also begin as worded.  The names of the commonest licences are
+also found as plain phrases.
 """
 
 from __future__ import annotations
@@ -73,6 +74,21 @@ def _postings() -> list[tuple[int, str, int, int]]:
     return rows
 
 
+def rarest_postings(texts_with: dict[str, int]) -> list[tuple[int, str, int]]:
+    """Notice, word and place of the words to look up: each notice's rarest by the number of ``texts_with`` them.
+
+    They are one more than may be missing, so every placement with enough words in place has one of them.
+    """
+    by_notice = defaultdict(list)
+    for notice, word, at, _ in _postings():
+        by_notice[notice].append((texts_with.get(word, 0), at, word))
+    return [
+        (notice, word, at)
+        for notice, words in by_notice.items()
+        for _, at, word in sorted(words)[: len(words) - ceil(len(words) * LEAST_IN_PLACE) + 1]
+    ]
+
+
 def _pattern(notice: int) -> str:
     """What the text at a placement of a notice must match: its key phrase, unless that begins a longer one."""
     _, wording, key = NOTICES[notice]
@@ -147,27 +163,36 @@ def find_licenses(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -
     )
 
     asked = matching.select("row", "plain", _possible(F.col("found")).alias("possible")).where(F.size("possible") > 0)
+    # At most one row for each indexed word.
+    texts_with = dict(matching.select(F.explode("found").alias("word")).groupBy("word").count().collect())
+    rarest = rarest_postings(texts_with)
+    looked_up = F.array(*(F.lit(word) for word in sorted({word for _, word, _ in rarest})))
     places = (
         asked.select("row", "possible", F.posexplode(F.split(F.trim("plain"), " ")).alias("place", "word"))
-        .where(F.array_contains(known, F.col("word")))
+        .where(F.array_contains(looked_up, F.col("word")))
     )
-    index = spark.createDataFrame(postings, "notice int, word string, at int, indexed int")
+    index = spark.createDataFrame(rarest, "notice int, word string, at int")
     placed = (
         places.join(F.broadcast(index), "word").where(F.array_contains("possible", F.col("notice")))
-        .groupBy("row", "notice", (F.col("place") - F.col("at")).alias("start"))
-        .agg((F.count("*") / F.first("indexed")).alias("in_place"))
-        .where(F.col("in_place") >= LEAST_IN_PLACE)
+        .select("row", "notice", (F.col("place") - F.col("at")).alias("start")).distinct()
     )
     # Each placement reaches past its notice by the words that may be added and the rest of a longer key phrase.
     kinds = spark.createDataFrame(
-        [(n, label, len(wording.split()) + ADDED + 2, _pattern(n)) for n, (label, wording, _) in enumerate(NOTICES)],
-        "notice int, label string, length int, pattern string",
+        [
+            (n, label, len(wording.split()) + ADDED + 2, _pattern(n), [(word, at) for notice, word, at, _ in postings if notice == n])
+            for n, (label, wording, _) in enumerate(NOTICES)
+        ],
+        "notice int, label string, length int, pattern string, indexed array<struct<word: string, at: int>>",
     )
     placements = (
         placed.join(F.broadcast(kinds), "notice")
-        .groupBy("row").agg(F.collect_list(F.struct("start", "length", "pattern", "label", "in_place")).alias("placements"))
+        .groupBy("row").agg(F.collect_list(F.struct("start", "length", "pattern", "label", "indexed")).alias("placements"))
     )
 
+    def checked(placement: Column) -> Column:
+        there = F.filter(placement["indexed"], lambda posting: F.get("words", placement["start"] + posting["at"]) == posting["word"])
+        return placement.withField("in_place", F.size(there) / F.size(placement["indexed"]))
+
     def stands(placement: Column) -> Column:
         first = F.greatest(placement["start"], F.lit(0))
         there = F.slice("words", first + 1, placement["start"] + placement["length"] - first)
@@ -176,6 +201,7 @@ def find_licenses(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -
     # Split before the join, so that a text is split once and not for each placement.
     notices = (
         placements.join(asked.select("row", F.split(F.trim("plain"), " ").alias("words")), "row")
+        .select("row", "words", F.filter(F.transform("placements", checked), lambda placement: placement["in_place"] >= LEAST_IN_PLACE).alias("placements"))
         .select("row", F.filter("placements", stands).alias("held")).where(F.size("held") > 0)
         .select("row", F.array_distinct("held.label").alias("notice_labels"), F.array_max("held.in_place").alias("in_place"))
     )

@@ -10,7 +10,7 @@ import pytest
 
 from pyspark.sql import functions as F
 
-from sellwave.llm.licenses import NAMES, NOTICES, find_licenses
+from sellwave.llm.licenses import NAMES, NOTICES, find_licenses, rarest_postings
 from sellwave.llm.secrets import ENCODINGS, find_secrets, randomness
 from sellwave.llm.toxicity import toxicity_scores, train_toxicity
 
@@ -79,6 +79,14 @@ def test_notices_are_found_whatever_else_the_text_holds(spark):
     assert got[len(NOTICES)] == {label for label, _, _ in NOTICES}
 
 
+def test_notices_are_looked_up_by_their_rarest_words():
+    bsd = next(n for n, (label, _, _) in enumerate(NOTICES) if label == "bsd")
+    words = lambda counts: {word for notice, word, _ in rarest_postings(counts) if notice == bsd}
+    common = {word: 100 for _, wording, _ in NOTICES for word in wording.split()}
+    assert words(common | {"source": 3, "without": 2}) == {"source", "without"}
+    assert words(common | {"binary": 1, "permitted": 0}) == {"binary", "permitted"}
+
+
 def test_notices_count_only_where_their_wording_stands(spark):
     far = "and so on " * 20
     texts = {
