@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sellwave.functions.weeks import week_ordinal, yearweek_from_ordinal, yearweek_week
+from sellwave.operators.series import weekly_totals
 from sellwave.schema import SEGMENT, SERIES
 
 
@@ -124,8 +125,7 @@ def smoothed_level(hist: DataFrame, alpha: float = 0.3, keys: list[str] = SERIES
     ``s1 = q1`` and ``s_t = alpha * q_t + (1 - alpha) * s_(t-1)``; the fold runs over a
     sorted per-series array, so the arithmetic follows the recursion exactly.
     """
-    weekly = hist.groupBy(*keys, "yearweek").agg(F.sum("qty").alias("q"))
-    arrays = weekly.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct("yearweek", "q"))).alias("qs"))
+    arrays = weekly_totals(hist, keys).groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct("yearweek", "q"))).alias("qs"))
     fold = F.aggregate(
         "qs",
         F.lit(None).cast("double"),

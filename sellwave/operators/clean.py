@@ -6,10 +6,11 @@ Codes are conformed first, because rows of one series may have come under differ
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sellwave.functions.weeks import week_ordinal, yearweek_from_ordinal, yearweek_week, yearweek_year
+from sellwave.operators.series import successive_weeks
 from sellwave.schema import SERIES
 
 RETAILER = ["regionSeg1", "regionSeg2"]
@@ -57,9 +58,7 @@ def delivery_completeness(clean: DataFrame, latest: Column, lookback: int = 4, k
     the next one up to the series' next row, as far as ``lookback`` reaches, so every expected week is
     counted once without comparing rows; in most series that is one week a row.
     """
-    ordinal = week_ordinal("yearweek")
-    following = F.lead("_ord").over(Window.partitionBy(*keys).orderBy("_ord"))
-    rows = clean.select(*keys, ordinal.alias("_ord")).withColumn("_next", following)
+    rows = successive_weeks(clean, keys)
     until = F.least(F.col("_ord") + lookback, F.coalesce("_next", F.col("_ord") + lookback), week_ordinal(latest))
     expected = rows.where(F.col("_ord") < week_ordinal(latest)).select(*RETAILER, "_next", F.explode(F.sequence(F.col("_ord") + 1, until)).alias("_ord"))
     counts = expected.groupBy(*RETAILER, "_ord").agg(

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from sellwave.operators.joins import filter_by_keys
 from sellwave.operators.seasonality import seasonality_report
-from sellwave.operators.series import history
+from sellwave.operators.series import reread_history
 from sellwave.schema import REPORT_COLUMNS, SEGMENT
 
 
@@ -24,7 +24,7 @@ def touched_segments(new_sales: DataFrame) -> DataFrame:
 def rebuild_segments(all_sales: DataFrame, touched: DataFrame) -> DataFrame:
     """The report rows of the ``touched`` segments, rebuilt from all their typed sales."""
     rows = filter_by_keys(all_sales, touched, SEGMENT, keep=True, name="touched-segments")
-    return seasonality_report(history(rows)).select(*REPORT_COLUMNS)
+    return seasonality_report(reread_history(rows)).select(*REPORT_COLUMNS)
 
 
 def merge_report(stored: DataFrame, all_sales: DataFrame, touched: DataFrame) -> DataFrame:

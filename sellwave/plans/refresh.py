@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sellwave.operators import refresh as R
 from sellwave.operators.seasonality import seasonality_report
-from sellwave.operators.series import history
+from sellwave.operators.series import reread_history
 from sellwave.plans.base import lineage_sales
 from sellwave.plans.seasonality import SEASONALITY_REPORT_SQL
 from sellwave.schema import SALES
@@ -33,7 +33,7 @@ def refresh_report_after(spark: SparkSession, data_dir: str, cutoff: str = REFRE
     received = F.unix_micros("received_at") <= F.lit(_utc_micros(cutoff))
     sales = materialize(lineage_sales(spark, data_dir).select(*SALES, received.alias("_stored")), "validated-sales")
     old, new = sales.where("_stored"), sales.where(~F.col("_stored"))
-    stored = publish_parquet(seasonality_report(history(old)), f"{root}/v1")
+    stored = publish_parquet(seasonality_report(reread_history(old)), f"{root}/v1")
     merged = R.merge_report(stored, sales.select(*SALES), materialize(R.touched_segments(new), "touched-segments"))
     return publish_parquet(merged, f"{root}/v2")
 

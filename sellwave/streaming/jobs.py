@@ -19,7 +19,7 @@ from sellwave.functions.weeks import week_monday
 from sellwave.operators.catalog import apply_changes
 from sellwave.operators.refresh import merge_report, touched_segments
 from sellwave.operators.seasonality import seasonality_report
-from sellwave.operators.series import history
+from sellwave.operators.series import reread_history
 from sellwave.schema import RAW_SALES_SCHEMA, REPORT_COLUMNS, SALES, SEGMENT, TYPED_SALES_SCHEMA
 from sellwave.sources.sales import sales_quarantine, sales_typed, sales_with_lineage
 from sellwave.streaming import versions as V
@@ -116,7 +116,7 @@ def _refresh_report(store_dir: str, report_dir: str):
         all_sales = V.read_all(spark, store_dir, TYPED_SALES_SCHEMA, upto=batch_id).drop("_version")
         stored = V.read_latest(spark, report_dir, before=batch_id)
         if stored is None:
-            report = seasonality_report(history(all_sales)).select(*REPORT_COLUMNS)
+            report = seasonality_report(reread_history(all_sales)).select(*REPORT_COLUMNS)
         else:
             report = merge_report(stored, all_sales, touched_segments(new_rows))
         V.publish_version(report, report_dir, batch_id)

@@ -108,3 +108,20 @@ def test_weekly_history_stands_for_all_history_rows(spark):
     expected = S.history(df).groupBy("productSeg3", "yearweek", "year", "week").agg(*sums).collect()
     got = S.weekly_history(S.weekly_sales(df)).select("productSeg3", "yearweek", "year", "week", "rows", "qty").collect()
     assert sorted(map(tuple, got)) == sorted(map(tuple, expected))
+
+
+def test_successive_weeks_across_years_and_repeats(spark):
+    df = sales(spark, [("I1", yw, 1) for yw in (202051, 202053, 202053, 202101, 202302)] + [("I2", 202153 - 1, 1)])
+    rows = S.successive_weeks(df).select("productSeg3", *(S.yearweek_from_ordinal(c).alias(c) for c in ("_ord", "_next"))).collect()
+    assert sorted((tuple(r) for r in rows), key=str) == [
+        ("I1", 202051, 202053), ("I1", 202053, 202101), ("I1", 202101, 202302), ("I1", 202302, None), ("I2", 202152, None)
+    ]
+    assert S.weeks_by_year(df).count() == 4
+
+
+def test_reread_history_looks_for_missing_weeks_once(spark, capsys):
+    df = sales(spark, [("I1", 202051, 3), ("I1", 202102, 4), ("I1", 202102, 4)])
+    written = S.reread_history(df)
+    assert sorted(map(tuple, written.collect()), key=str) == sorted(map(tuple, S.history(df).collect()), key=str)
+    written.explain()
+    assert "Window" not in capsys.readouterr().out
