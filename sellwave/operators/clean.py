@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from sellwave.functions.weeks import week_ordinal, yearweek_from_ordinal, yearweek_week, yearweek_year
 from sellwave.operators.series import successive_weeks
 from sellwave.schema import SERIES
+from sellwave.session import gathered
 
 RETAILER = ["regionSeg1", "regionSeg2"]
 
@@ -41,9 +42,9 @@ def clean_sales(sales: DataFrame, sites: DataFrame, catalog: DataFrame, keys: li
     """One row per series and week with the quantity received last, and how many ``deliveries`` it replaces.
 
     ``sales`` carries ``received_at``.  Of quantities received at the same time the largest counts; quantities are never
-    added up.  The aggregate has a fixed size and is combined map-side, so repeated rows never pile up.
+    added up.  The aggregate has a fixed size, so repeated rows never pile up in memory.
     """
-    rows = conformed_codes(sales, sites, catalog)
+    rows = gathered(conformed_codes(sales, sites, catalog), keys)
     last = rows.groupBy(*keys, "yearweek").agg(F.max(F.struct("received_at", "qty")).alias("_last"), F.count(F.lit(1)).alias("deliveries"))
     return last.select(
         *keys, "yearweek", yearweek_year("yearweek").alias("year"), yearweek_week("yearweek").alias("week"),

@@ -5,9 +5,11 @@ from __future__ import annotations
 import io
 from contextlib import redirect_stdout
 
+import pytest
+
 from pyspark.sql import functions as F
 
-from sellwave.plans import forecast, history, seasonality
+from sellwave.plans import clean, forecast, history, seasonality
 from sellwave.plans.base import window_sales
 
 
@@ -61,3 +63,16 @@ def test_forecasts_write_one_row_per_series_and_week(spark, scratch_dir, small_d
     once, often = (forecast.ForecastInputs(spark, folder) for folder in (small_dir, scratch_dir))
     assert often.weeks.count() == once.weeks.count() < source.count()
     assert often.profile().count() == once.profile().count()
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        clean.clean_sales_rows,
+    ],
+    ids=["clean"],
+)
+def test_rows_are_shuffled_before_they_are_grouped(spark, small_dir, job):
+    tree = _plan(job(spark, small_dir)).split("\n\n")[0].splitlines()
+    sales = tree[: next(n for n, line in enumerate(tree) if "Scan parquet" in line)]
+    assert "Exchange" in next(line for line in reversed(sales) if "Exchange" in line or "Aggregate" in line)
