@@ -15,13 +15,14 @@ from pyspark.sql import functions as F
 from sellwave.functions.weeks import week_monday
 from sellwave.operators.joins import attach_by_key
 from sellwave.schema import RAW_SALES, SERIES
+from sellwave.session import gathered
 
 _DAY_MICROS = 86_400 * 1_000_000
 
 
 def duplicate_rows(raw: DataFrame, columns: list[str] = RAW_SALES) -> DataFrame:
     """Rows delivered more than once, identical in every column, with their copy count."""
-    return raw.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
+    return gathered(raw.select(*columns), columns).groupBy(*columns).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
 
 
 def restated_weeks(sales: DataFrame, keys: list[str] = SERIES) -> DataFrame:

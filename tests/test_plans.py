@@ -9,7 +9,7 @@ import pytest
 
 from pyspark.sql import functions as F
 
-from sellwave.plans import clean, forecast, history, seasonality
+from sellwave.plans import clean, forecast, history, quality, seasonality
 from sellwave.plans.base import window_sales
 
 
@@ -68,9 +68,10 @@ def test_forecasts_write_one_row_per_series_and_week(spark, scratch_dir, small_d
 @pytest.mark.parametrize(
     "job",
     [
+        quality.duplicate_sales_rows,
         clean.clean_sales_rows,
     ],
-    ids=["clean"],
+    ids=["duplicates", "clean"],
 )
 def test_rows_are_shuffled_before_they_are_grouped(spark, small_dir, job):
     tree = _plan(job(spark, small_dir)).split("\n\n")[0].splitlines()
