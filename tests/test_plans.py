@@ -9,8 +9,9 @@ import pytest
 
 from pyspark.sql import functions as F
 
+from sellwave.operators.series import weekly_sales
 from sellwave.plans import clean, forecast, history, quality, seasonality
-from sellwave.plans.base import window_sales
+from sellwave.plans.base import typed_sales, window_sales
 
 
 def _plan(df) -> str:
@@ -70,8 +71,11 @@ def test_forecasts_write_one_row_per_series_and_week(spark, scratch_dir, small_d
     [
         quality.duplicate_sales_rows,
         clean.clean_sales_rows,
+        history.series_coverage,
+        history.missing_weeks,
+        lambda spark, folder: weekly_sales(typed_sales(spark, folder)),
     ],
-    ids=["duplicates", "clean"],
+    ids=["duplicates", "clean", "coverage", "missing", "weekly"],
 )
 def test_rows_are_shuffled_before_they_are_grouped(spark, small_dir, job):
     tree = _plan(job(spark, small_dir)).split("\n\n")[0].splitlines()
