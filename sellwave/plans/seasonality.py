@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sellwave.operators import seasonality as Z
 from sellwave.operators.series import reread_history
-from sellwave.plans.base import HISTORY_SQL, PROFILE_COLS_SQL, SALES_COLS_SQL, SEGMENT_COLS_SQL, history_rows, staged_sales
+from sellwave.plans.base import HISTORY_SQL, PROFILE_COLS_SQL, SALES_COLS_SQL, SEGMENT_COLS_SQL, history_rows, typed_sales
 from sellwave.plans.history import SLICE_KEY
 from sellwave.session import published_dir, work_dir
 from sellwave.sources.files import export_single_csv, read_csv_typed
@@ -27,7 +27,7 @@ FROM ({HISTORY_SQL}) GROUP BY ALL
 
 def seasonality_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every history row with its segment statistics and index."""
-    hist = reread_history(staged_sales(spark, data_dir))
+    hist = reread_history(typed_sales(spark, data_dir))
     return Z.seasonality_index(hist, Z.segment_stats(hist))
 
 
@@ -43,7 +43,7 @@ FROM h JOIN st ON h.regionSeg1 IS NOT DISTINCT FROM st.regionSeg1
 
 def seasonality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate, fill, drop week 53 and index; the report is written and read back."""
-    report = Z.seasonality_report(reread_history(staged_sales(spark, data_dir)))
+    report = Z.seasonality_report(reread_history(typed_sales(spark, data_dir)))
     return publish_parquet(report, work_dir(spark, "seasonality-report"))
 
 
@@ -113,7 +113,7 @@ PROFILE_SLICE_EXPORT_SQL = PROFILE_SLICE_SQL
 
 def segment_week_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per segment, each week of the year's mean quantity over the segment mean."""
-    hist = reread_history(staged_sales(spark, data_dir))
+    hist = reread_history(typed_sales(spark, data_dir))
     return Z.segment_week_index(hist, Z.segment_stats(hist))
 
 
@@ -131,7 +131,7 @@ JOIN (SELECT {SEGMENT_COLS_SQL}, avg(qty) AS qty_mean FROM h GROUP BY ALL) s
 def seasonality_by_year_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per segment, the seasonality index of each week of each year: the week's mean
     quantity in that year over the segment's overall mean (0.0 when that mean is 0)."""
-    hist = reread_history(staged_sales(spark, data_dir))
+    hist = reread_history(typed_sales(spark, data_dir))
     return Z.segment_year_week_index(hist, Z.segment_stats(hist))
 
 

@@ -81,3 +81,8 @@ def test_rows_are_shuffled_before_they_are_grouped(spark, small_dir, job):
     tree = _plan(job(spark, small_dir)).split("\n\n")[0].splitlines()
     sales = tree[: next(n for n, line in enumerate(tree) if "Scan parquet" in line)]
     assert "Exchange" in next(line for line in reversed(sales) if "Exchange" in line or "Aggregate" in line)
+
+
+def test_seasonality_index_writes_no_copy_of_the_sales(spark, small_dir):
+    read = seasonality.seasonality_index(spark, small_dir).inputFiles()
+    assert any("sell_out_weekly" in path for path in read) and not any("typed-sales" in path for path in read)
