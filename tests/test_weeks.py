@@ -81,4 +81,4 @@ def test_week_text(spark):
 def test_labels_that_only_read_as_a_number_are_not_valid(spark):
     texts = ["000101", "099952", "202053", "202153", "+20231", "-20231", " 20231", "20231 ", "2023.1", "20231.", "-00101", "٢٠٢٣٠١", "202300", "1e2301", "2023011"]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
-    assert [r.t for r in df.where(is_valid_yearweek_text("t")).collect()] == ["000101", "099952", "202053"]
+    assert [r.t for r in df.where(weeks.is_valid_yearweek_text("t")).collect()] == ["000101", "099952", "202053"]
