@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sellwave.functions.weeks import week_ordinal, yearweek_from_ordinal, yearweek_week
-from sellwave.operators.series import weekly_totals
+from sellwave.operators.series import history_quantities, weekly_totals
 from sellwave.schema import SEGMENT, SERIES
 
 
@@ -123,13 +123,19 @@ def smoothed_level(hist: DataFrame, alpha: float = 0.3, keys: list[str] = SERIES
     """Simple exponential smoothing of each series' weekly totals, in week order.
 
     ``s1 = q1`` and ``s_t = alpha * q_t + (1 - alpha) * s_(t-1)``; the fold runs over a
-    sorted per-series array, so the arithmetic follows the recursion exactly.
+    sorted per-series array, so the arithmetic follows the recursion exactly.  ``hist`` has
+    history rows or, to save shuffling them, the row per series of ``series_sales``; there the
+    level is NULL if the series only sold in a week 53.
     """
-    arrays = weekly_totals(hist, keys).groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct("yearweek", "q"))).alias("qs"))
+    if "weeks" in hist.columns:
+        arrays = history_quantities(hist, keys)
+    else:
+        weeks = weekly_totals(hist, keys).groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct("yearweek", "q"))).alias("_weeks"))
+        arrays = weeks.select(*keys, F.col("_weeks.q").alias("qs"))
     fold = F.aggregate(
         "qs",
         F.lit(None).cast("double"),
-        lambda acc, x: F.when(acc.isNull(), x["q"]).otherwise(F.lit(alpha) * x["q"] + F.lit(1.0 - alpha) * acc),
+        lambda acc, q: F.when(acc.isNull(), q).otherwise(F.lit(alpha) * q + F.lit(1.0 - alpha) * acc),
     )
     return arrays.select(*keys, fold.alias("level"))
 

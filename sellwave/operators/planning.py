@@ -9,7 +9,7 @@ from sellwave.operators import backtest as B
 from sellwave.operators import forecast as FC
 from sellwave.operators.joins import attach_by_key
 from sellwave.operators.revenue import value_columns
-from sellwave.operators.series import recent_history, weekly_history
+from sellwave.operators.series import recent_history, series_by_week, weekly_history
 from sellwave.schema import SEGMENT, SERIES
 from sellwave.session import materialize
 
@@ -64,12 +64,13 @@ def forecast_ranges(tests: DataFrame, latest: Column) -> DataFrame:
     )
 
 
-def method_forecasts(weeks: DataFrame, window: DataFrame, latest: Column, horizon: int = 4, lookback: int = 4) -> DataFrame:
+def method_forecasts(series: DataFrame, window: DataFrame, latest: Column, horizon: int = 4, lookback: int = 4) -> DataFrame:
     """Per series with a level at ``latest`` and week after it, the forecast of every method.
 
-    ``weeks`` has the weekly sales up to ``latest``, and ``window`` the delivered rows of the last ``lookback`` of them.
+    ``series`` has the ``series_sales`` up to ``latest``, and ``window`` the delivered rows of the last ``lookback`` of them.
     The recent rows, the flat forecast and the profile are written once, as several methods start from them.
     """
+    weeks = series_by_week(series)
     hist = weekly_history(weeks)
     recent = materialize(recent_history(window, latest, lookback, weeks=weeks), "recent-weeks")
     flat = materialize(FC.leveled_flat_forecast(recent, latest, horizon), "flat-forecast")
@@ -77,7 +78,7 @@ def method_forecasts(weeks: DataFrame, window: DataFrame, latest: Column, horizo
     attached = FC.attach_profile(flat, profile)
     seasonal = FC.seasonal_forecast(FC.seasonal_baseline(attached, latest), latest).where(F.col("yearweek") > latest)
     rows = seasonal.select(*SERIES, "yearweek", F.col("fcst").alias("flat"), F.col("fcst_time_series").alias("seasonal"))
-    smoothed = B.smoothed_level(hist).withColumnRenamed("level", "smoothing")
+    smoothed = B.smoothed_level(series).withColumnRenamed("level", "smoothing")
     pooled = FC.profile_mean_forecast(flat, profile).withColumnRenamed("forecast", "profile")
     rows = attach_by_key(rows, smoothed, SERIES, sized=False)
     return attach_by_key(rows, pooled, SERIES, sized=False).select(*SERIES, "yearweek", *METHODS)

@@ -11,7 +11,7 @@ from sellwave.operators import decomposition as D
 from sellwave.operators import planning as P
 from sellwave.operators.catalog import apply_changes
 from sellwave.operators.launches import new_item_forecast as launch_forecast
-from sellwave.operators.series import latest_week_value, weekly_sales
+from sellwave.operators.series import latest_week_value, series_by_week, series_sales, series_until
 from sellwave.plans.base import (
     HISTORY_SQL,
     LATEST_WEEK_SQL,
@@ -120,15 +120,15 @@ FROM future f LEFT JOIN errors r ON {series_match_sql('f', 'r')} AND f.step = r.
 
 def best_method_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four weeks ahead by the method that forecast each series' last four weeks best."""
-    weeks = materialize(weekly_sales(typed_sales(spark, data_dir)), "weekly-sales")
+    series = materialize(series_sales(typed_sales(spark, data_dir)), "series-sales")
+    weeks = series_by_week(series)
     latest = latest_week_value(weeks)
     # Worked out once: as an expression it would be repeated in every week that the forecasts derive from it.
     origin = F.lit(spark.range(1).select(yearweek_from_ordinal(week_ordinal(latest) - HORIZON)).first()[0])
-    past = weeks.where(F.col("yearweek") <= origin)
-    tested = P.method_forecasts(past, window_sales(spark, data_dir, origin, LOOKBACK), origin, HORIZON, LOOKBACK)
+    tested = P.method_forecasts(series_until(series, origin), window_sales(spark, data_dir, origin, LOOKBACK), origin, HORIZON, LOOKBACK)
     actual = weeks.where(F.col("yearweek") > origin).select(*SERIES, "yearweek", F.col("qty").alias("actual"))
     best = materialize(P.best_methods(tested, actual), "best-methods")
-    return P.best_method_forecast(P.method_forecasts(weeks, window_sales(spark, data_dir, latest, LOOKBACK), latest, HORIZON, LOOKBACK), best)
+    return P.best_method_forecast(P.method_forecasts(series, window_sales(spark, data_dir, latest, LOOKBACK), latest, HORIZON, LOOKBACK), best)
 
 
 _METHODS_SQL = f"""

@@ -9,6 +9,7 @@ import pytest
 
 from pyspark.sql import functions as F
 
+from sellwave.operators import backtest as B
 from sellwave.operators.series import weekly_sales
 from sellwave.plans import clean, forecast, history, quality, seasonality
 from sellwave.plans.base import typed_sales, window_sales
@@ -86,3 +87,9 @@ def test_rows_are_shuffled_before_they_are_grouped(spark, small_dir, job):
 def test_seasonality_index_writes_no_copy_of_the_sales(spark, small_dir):
     read = seasonality.seasonality_index(spark, small_dir).inputFiles()
     assert any("sell_out_weekly" in path for path in read) and not any("typed-sales" in path for path in read)
+
+
+def test_history_of_written_series_needs_no_shuffle(spark, small_dir):
+    inputs = forecast.ForecastInputs(spark, small_dir)
+    for table in (inputs.hist, B.smoothed_level(inputs.series)):
+        assert "Exchange" not in _plan(table)

@@ -125,3 +125,17 @@ def test_reread_history_looks_for_missing_weeks_once(spark, capsys):
     assert sorted(map(tuple, written.collect()), key=str) == sorted(map(tuple, S.history(df).collect()), key=str)
     written.explain()
     assert "Window" not in capsys.readouterr().out
+
+
+def test_series_sales_hold_the_history_in_order(spark):
+    draw = random.Random(5)
+    weeks = (*range(202050, 202054), *range(202101, 202104), 202153 - 1, 202202)
+    rows = [(f"I{i}", yw, draw.randint(1, 9)) for i in range(30) for yw in weeks if draw.random() < 0.4 for _ in range(draw.choice((1, 2)))]
+    df = sales(spark, [*rows, ("I90", 202053, 4), ("I91", 202053, 4), ("I91", 202103, 2)])
+    for latest in (202202, 202102):
+        expected: dict = {}
+        hist = S.history(df.where(F.col("yearweek") <= latest))
+        for r in hist.groupBy("productSeg3", "yearweek").agg(F.sum("qty").alias("q")).orderBy("yearweek").collect():
+            expected.setdefault(r["productSeg3"], []).append(r["q"])
+        got = S.history_quantities(S.series_until(S.series_sales(df), F.lit(latest))).collect()
+        assert {r["productSeg3"]: r["qs"] for r in got if r["qs"]} == expected
